@@ -5,8 +5,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
+from dataclasses import dataclass
+
+from pyspark.ml.feature import (
+    Normalizer,
+    OneHotEncoder,
+    OneHotEncoderModel,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,17 +69,59 @@ def as_array(col: str) -> F.Column:
     return vector_to_array(F.col(col), "float64")
 
 
-def feature_encoder(numeric: Sequence[str], categories: Sequence[str], output: str = "features") -> Pipeline:
-    """Index and one-hot encode ``categories``; assemble ``numeric`` then the encoded columns."""
-    stages = []
-    if categories:
-        stages.append(string_indexer(categories))
-        stages.append(one_hot([f"{c}_index" for c in categories]))
-    stages.append(assemble(list(numeric) + [f"{c}_index_encoded" for c in categories], output))
-    return Pipeline(stages=stages)
+def _with_category_counts(df: DataFrame, index_cols: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """Mark index columns as nominal with a known number of values (and no value names).
 
+    Category text can be empty, which MLlib rejects as an attribute name, so
+    only the counts travel in the column metadata; one-hot encoding needs no more.
+    """
+    out = df
+    for c, k in zip(index_cols, sizes):
+        meta = {"ml_attr": {"type": "nominal", "num_vals": int(k), "name": c}}
+        out = out.withColumn(c, F.col(c).alias(c, metadata=meta))
+    return out
+
+
+@dataclass
+class FeatureEncoderModel:
+    numeric: list[str]
+    categories: list[str]
+    indexer: StringIndexerModel | None
+    sizes: list[int]
+    encoder: OneHotEncoderModel | None
+    assembler: VectorAssembler
+    width: int
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        out = df
+        if self.indexer is not None:
+            index_cols = [f"{c}_index" for c in self.categories]
+            out = _with_category_counts(self.indexer.transform(out), index_cols, self.sizes)
+            out = self.encoder.transform(out)
+        return self.assembler.transform(out)
+
+
+class FeatureEncoder:
+    """Index and one-hot encode ``categories``; assemble ``numeric`` then the encoded columns.
+
+    Fitting is one counting pass for all category columns (the indexer); the
+    encoder and assembler take their sizes from the indexer, not from the data.
+    """
 
-def encoded_width(model: PipelineModel, df: DataFrame, output: str = "features") -> int:
-    """Width of the assembled vector, read from the column metadata (no data pass)."""
-    meta = model.transform(df.limit(0)).schema[output].metadata
-    return int(meta["ml_attr"]["num_attrs"])
+    def __init__(self, numeric: Sequence[str], categories: Sequence[str], output: str = "features"):
+        self.numeric = list(numeric)
+        self.categories = list(categories)
+        self.output = output
+
+    def fit(self, df: DataFrame) -> FeatureEncoderModel:
+        indexer = encoder = None
+        sizes: list[int] = []
+        if self.categories:
+            indexer = string_indexer(self.categories).fit(df)
+            sizes = [len(labels) for labels in indexer.labelsArray]
+            index_cols = [f"{c}_index" for c in self.categories]
+            staged = _with_category_counts(indexer.transform(df.limit(0)), index_cols, sizes)
+            encoder = one_hot(index_cols).fit(staged)
+        assembler = assemble(self.numeric + [f"{c}_index_encoded" for c in self.categories], self.output)
+        width = len(self.numeric) + sum(max(k - 1, 0) for k in sizes)
+        return FeatureEncoderModel(self.numeric, self.categories, indexer, sizes, encoder, assembler, width)

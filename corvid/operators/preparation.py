@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from corvid.operators.cleaning import (
     numeric_columns,
     text_columns,
 )
-from corvid.operators.features import encoded_width, feature_encoder
+from corvid.operators.features import FeatureEncoder, FeatureEncoderModel
 
 
 @dataclass
@@ -44,7 +43,7 @@ class PreparedTable:
     category_features: list[str]
     means: MeanImputerModel
     fills: CategoryImputerModel
-    encoder: PipelineModel
+    encoder: FeatureEncoderModel
     width: int
     correlations: list[tuple[str, float | None, bool]] = field(default_factory=list)
 
@@ -106,8 +105,8 @@ class TablePreparer:
         if self.select_before_encode:
             low = {c for c, _, d in correlations if d}
             features = [c for c in features if c not in low]
-        encoder = feature_encoder(features, text).fit(clean)
-        width = encoded_width(encoder, clean)
+        encoder = FeatureEncoder(features, text).fit(clean)
+        width = encoder.width
         return PreparedTable(
             keys=self.keys,
             target=self.target,

@@ -102,69 +102,70 @@ def null_triage(
     'filter' when any NULL, else 'keep'. ``remaining_rows`` counts rows with no
     NULL in any column that is not dropped.
 
-    The table is read once: rows are grouped by their NULL pattern (a string
-    with one flag per column), which partial aggregation collapses to a handful
-    of rows per task. Counts, verdicts and the remaining rows are all derived
-    from that small pattern table.
+    Two global aggregations, each one pass with no shuffle of rows: the
+    per-column NULL counts (one number per column reaches the driver), then the
+    count of rows complete in every kept column.
     """
+    spark = df.sparkSession
     cols = list(columns or df.columns)
-    pattern = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
-    patterns = df.groupBy(pattern.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    one = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+    ).first()
+    rows = int(one["rows"])
+    nulls = [int(one[f"n{i}"]) for i in range(len(cols))]
+    kept = [c for c, n in zip(cols, nulls) if rows == 0 or not n / rows > drop_share]
+    complete = F.lit(True)
+    for c in kept:
+        complete = complete & F.col(c).isNotNull()
+    remaining = int(df.agg(F.count_if(complete)).first()[0])
+    out = []
+    for c, n in zip(cols, nulls):
+        share = n / rows if rows else None
+        if share is not None and share > drop_share:
+            verdict = "drop"
+        elif share is not None and share > warn_share:
+            verdict = "warn"
+        elif n > 0:
+            verdict = "filter"
+        else:
+            verdict = "keep"
+        out.append((c, n, share, verdict, remaining))
+    return spark.createDataFrame(
+        out, "column string, nulls bigint, share double, verdict string, remaining_rows bigint"
+    )
 
-    def flag(i: int) -> Column:
-        return F.substring("p", i + 1, 1) == "1"
 
-    per_col = patterns.agg(
-        F.sum("n").alias("rows"),
-        *[F.struct(F.sum(F.when(flag(i), F.col("n")).otherwise(0)).alias("nulls")).alias(c)
-          for i, c in enumerate(cols)],
-    )
-    counts = _per_column(per_col, cols, ["rows"]).select(
-        "column", F.coalesce("nulls", F.lit(0)).alias("nulls"), "rows"
-    )
-    share = F.col("nulls") / F.col("rows")
-    verdicts = counts.select(
-        "column",
-        "nulls",
-        share.alias("share"),
-        F.when(share > drop_share, "drop")
-        .when(share > warn_share, "warn")
-        .when(F.col("nulls") > 0, "filter")
-        .otherwise("keep")
-        .alias("verdict"),
-    )
-    # A column is dropped when its NULL share exceeds drop_share. A pattern row
-    # survives when every column it has NULL in is a dropped column.
-    dropped = patterns.agg(
-        F.struct(*[
-            (F.sum(F.when(flag(i), F.col("n")).otherwise(0)) > F.lit(drop_share) * F.sum("n")).alias(f"d{i}")
-            for i in range(len(cols))
-        ]).alias("d")
-    ).scalar()
-    survives = F.lit(True)
-    for i in range(len(cols)):
-        survives = survives & (~flag(i) | dropped.getField(f"d{i}"))
-    remaining = patterns.agg(F.coalesce(F.sum(F.when(survives, F.col("n"))), F.lit(0))).scalar()
-    return verdicts.withColumn("remaining_rows", remaining.cast("bigint"))
+def _as_text(c: str, dt: DataType) -> Column:
+    """A value as text for distinct counting; -0.0 is folded into 0.0 as Spark's grouping does."""
+    col = F.col(c)
+    if isinstance(dt, (FloatType, DoubleType)):
+        col = col + F.lit(0.0)
+    return col.cast("string")
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column, distinct_values, rows`` with NULL counted as one value when present.
 
-    Text compares exactly; NaN is one value. All columns share one aggregation
-    (Spark expands the rows once per distinct column and partially aggregates
-    before the shuffle, so the shuffle carries distinct values, not rows).
+    Text compares exactly; NaN is one value. Every row is unpivoted to
+    (column, value) pairs, which partial aggregation reduces to the distinct
+    pairs of each task before the shuffle; a second small aggregation counts
+    them per column. The row count comes from the same scan.
     """
     cols = list(columns or df.columns)
-    aggs = [
-        F.struct(
-            (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias("distinct_values")
-        ).alias(c)
-        for c in cols
-    ]
-    one = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    return _per_column(one, cols, ["rows"]).select(
-        "column", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"), "rows"
+    types = {f.name: f.dataType for f in df.schema.fields}
+    pairs = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), _as_text(c, types[c]).alias("value")) for c in cols
+        ] + [F.struct(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value"))])).alias("p")
+    ).select("p.*")
+    distinct = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_col = distinct.groupBy("column").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("rows")
+    )
+    rows = per_col.where(F.col("column").isNull()).select("rows").scalar()
+    return per_col.where(F.col("column").isNotNull()).select(
+        "column", F.col("distinct_values").cast("bigint").alias("distinct_values"), rows.alias("rows")
     )
 
 
