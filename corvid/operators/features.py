@@ -54,6 +54,18 @@ def one_hot(columns: Sequence[str], drop_last: bool = True) -> OneHotEncoder:
     return OneHotEncoder(inputCols=cols, outputCols=[f"{c}_encoded" for c in cols], dropLast=drop_last)
 
 
+def one_hot_index_table(index_table: DataFrame, index_col: str = "index", output: str = "encoded") -> DataFrame:
+    """One-hot arrays (width categories - 1, the last category all zeros) for a
+    table of category indexes. A single category cannot be encoded and is an error."""
+    k = index_table.agg(F.max(index_col)).first()[0]
+    if k is None or k < 1:
+        raise ValueError("one-hot encoding needs at least two categories")
+    meta = {"ml_attr": {"type": "nominal", "num_vals": int(k) + 1, "name": index_col}}
+    staged = index_table.withColumn(index_col, F.col(index_col).alias(index_col, metadata=meta))
+    enc = OneHotEncoder(inputCols=[index_col], outputCols=["_vec"], dropLast=True).fit(staged)
+    return enc.transform(staged).withColumn(output, as_array("_vec")).drop("_vec")
+
+
 def assemble(columns: Sequence[str], output: str = "features") -> VectorAssembler:
     """Concatenate numbers and vectors in order; a NULL input is an error."""
     return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="error")
@@ -64,7 +76,7 @@ def l1_normalizer(input_col: str = "features", output: str = "norm_features") ->
     return Normalizer(p=1.0, inputCol=input_col, outputCol=output)
 
 
-def as_array(col: str) -> F.Column:
+def as_array(col: str):
     """A vector column as array<double>, for output and comparison."""
     return vector_to_array(F.col(col), "float64")
 

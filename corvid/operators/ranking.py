@@ -89,6 +89,7 @@ def with_positions(
             if rank_cols:
                 ranks = []
                 for key, p in zip(pdf[rank_cols].itertuples(index=False, name=None), pos):
+                    key = tuple(None if pd.isna(v) else v for v in key)
                     if key != prev_key:
                         prev_key, prev_rank = key, int(p)
                     ranks.append(prev_rank)

@@ -6,14 +6,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.hashing import key_uniform
 from corvid.operators import models, profile, stats
 from corvid.operators.cleaning import numeric_columns
-from corvid.operators.features import as_array, assemble, category_index_table
+from corvid.operators.features import assemble, category_index_table, one_hot_index_table
 from corvid.operators.sampling import sample_about
 from corvid.plans.flight_prep import flight_preparer
 from corvid.plans.flights import (
@@ -218,8 +217,7 @@ def string_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot vectors of the carrier indexes, width categories - 1, the last all zeros."""
     idx = string_index(spark, tables_dir)
-    enc = OneHotEncoder(inputCols=["index"], outputCols=["_vec"], dropLast=True).fit(idx)
-    return enc.transform(idx).select("UniqueCarrier", "index", as_array("_vec").alias("encoded"))
+    return one_hot_index_table(idx).select("UniqueCarrier", "index", "encoded")
 
 
 def flight_sample_export(spark: SparkSession, tables_dir: str, target_rows: int = 10000, seed: int = 42) -> DataFrame:
