@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from corvid.sources.schema import flat_schema
 
-from corvid.sources.readers import CSV_OPTIONS
+from corvid.sources.readers import CSV_READ_OPTIONS
 
 # The 29 columns of the monthly flight files plus a record key and the delivery file name.
 FLIGHT_SCHEMA = flat_schema(
@@ -90,7 +90,7 @@ def load_flight_files(
             raise NoInputFilesError(f"no delivered flight file matching {glob} in {path}")
         return (
             spark.read.schema(schema)
-            .options(**CSV_OPTIONS)
+            .options(**CSV_READ_OPTIONS)
             .option("header", True)
             .option("enforceSchema", False)
             .option("pathGlobFilter", glob)

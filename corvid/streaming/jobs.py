@@ -19,7 +19,7 @@ from corvid.plans.books import tokens
 from corvid.plans.flights import cast_flights
 from corvid.plans.pagecounts import parse_lines
 from corvid.sources.flights import FLIGHT_SCHEMA
-from corvid.sources.readers import CSV_OPTIONS
+from corvid.sources.readers import CSV_READ_OPTIONS
 from corvid.sources.tables import SCHEMAS
 from corvid.streaming.changelog import changelog_writer, read_changelog_table
 
@@ -29,7 +29,7 @@ def _file_stream(
 ) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).option("header", True).csv(source_dir)
+        return reader.options(**CSV_READ_OPTIONS).option("header", True).csv(source_dir)
     if fmt == "parquet":
         return reader.parquet(source_dir)
     raise ValueError(f"unknown stream format {fmt!r}")
