@@ -98,7 +98,7 @@ def _with_category_counts(df: DataFrame, index_cols: Sequence[str], sizes: Seque
 class FeatureEncoderModel:
     numeric: list[str]
     categories: list[str]
-    indexer: StringIndexerModel | None
+    indexer: StringIndexerModel | list[StringIndexerModel] | None
     sizes: list[int]
     encoder: OneHotEncoderModel | None
     assembler: VectorAssembler
@@ -108,7 +108,9 @@ class FeatureEncoderModel:
         out = df
         if self.indexer is not None:
             index_cols = [f"{c}_index" for c in self.categories]
-            out = _with_category_counts(self.indexer.transform(out), index_cols, self.sizes)
+            for model in self.indexer if isinstance(self.indexer, list) else [self.indexer]:
+                out = model.transform(out)
+            out = _with_category_counts(out, index_cols, self.sizes)
             out = self.encoder.transform(out)
         return self.assembler.transform(out)
 
@@ -125,14 +127,27 @@ class FeatureEncoder:
         self.categories = list(categories)
         self.output = output
 
-    def fit(self, df: DataFrame) -> FeatureEncoderModel:
+    def fit(self, df: DataFrame, labels: Sequence[Sequence[str]] | None = None) -> FeatureEncoderModel:
+        """Fit on ``df``; with ``labels`` (one list per category column, most
+        frequent first) the indexer is built from them and no pass is needed."""
         indexer = encoder = None
         sizes: list[int] = []
         if self.categories:
-            indexer = string_indexer(self.categories).fit(df)
-            sizes = [len(labels) for labels in indexer.labelsArray]
+            if labels is None:
+                indexer = string_indexer(self.categories).fit(df)
+            else:
+                # One model per column: label arrays of different lengths stay exact.
+                indexer = [
+                    StringIndexerModel.from_labels(list(x), inputCol=c, outputCol=f"{c}_index", handleInvalid="error")
+                    for c, x in zip(self.categories, labels)
+                ]
+            models_ = indexer if isinstance(indexer, list) else [indexer]
+            sizes = [len(x) for m in models_ for x in m.labelsArray]
             index_cols = [f"{c}_index" for c in self.categories]
-            staged = _with_category_counts(indexer.transform(df.limit(0)), index_cols, sizes)
+            empty = df.limit(0)
+            for model in models_:
+                empty = model.transform(empty)
+            staged = _with_category_counts(empty, index_cols, sizes)
             encoder = one_hot(index_cols).fit(staged)
         assembler = assemble(self.numeric + [f"{c}_index_encoded" for c in self.categories], self.output)
         width = len(self.numeric) + sum(max(k - 1, 0) for k in sizes)

@@ -19,16 +19,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from corvid.operators import profile, stats
 from corvid.operators.cleaning import (
-    CategoryImputer,
     CategoryImputerModel,
-    MeanImputer,
     MeanImputerModel,
     numeric_columns,
     text_columns,
 )
+from corvid.operators.profile import INTEGRAL_TYPES
 from corvid.operators.features import FeatureEncoder, FeatureEncoderModel
 
 
@@ -46,6 +46,7 @@ class PreparedTable:
     encoder: FeatureEncoderModel
     width: int
     correlations: list[tuple[str, float | None, bool]] = field(default_factory=list)
+    corr_threshold: float = 0.05
 
     def clean(self, df: DataFrame) -> DataFrame:
         """Kept columns with NULLs filled (no encoding)."""
@@ -54,11 +55,45 @@ class PreparedTable:
     def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
         return self.encoder.transform(self.clean(df))
 
-    def correlation_report(self, spark) -> DataFrame:
-        return spark.createDataFrame(self.correlations, "column string, correlation double, dropped boolean")
+    def correlation_report(self, df: DataFrame) -> DataFrame:
+        """``column, correlation, dropped`` of each numeric feature with the target
+        on the cleaned ``df`` (lazy; the filter is reported, not applied)."""
+        corr = stats.correlation_with_target(self.clean(df), self.target, self.numeric_features)
+        return corr.select(
+            "column",
+            "correlation",
+            F.coalesce(F.abs("correlation") < self.corr_threshold, F.lit(False)).alias("dropped"),
+        )
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column, value, n``: how often each value (as text, NULL kept) occurs in each column.
+
+    Each row is unpivoted into one (column, value) pair per column and the pairs
+    are counted with map-side combining, so the shuffle carries distinct pairs,
+    not rows. Doubles are written so that -0.0 and 0.0 are one value and NaN is 'NaN'.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    pairs = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), profile._as_text(c, types[c]).alias("value")) for c in columns
+        ])).alias("p")
+    ).select("p.*")
+    return pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 class TablePreparer:
+    """Learn the preparation from one table.
+
+    All statistics the fit needs come from one count of (column, value) pairs
+    over the candidate columns: distinct values (constant columns), missing
+    counts (the missing rule is applied to distinct values, not to rows),
+    numeric means, the fill value of each text column and the frequency order
+    of its categories after filling. That is a single shuffle whose size is the
+    number of distinct values, followed by small aggregations of the counts;
+    only per-column results and category labels reach the driver.
+    """
+
     def __init__(
         self,
         target: str,
@@ -81,32 +116,84 @@ class TablePreparer:
 
     def fit(self, df: DataFrame) -> PreparedTable:
         base = df.drop(*self.drop)
+        types = {f.name: f.dataType for f in base.schema.fields}
         candidates = [c for c in base.columns if c not in self.keys]
-        const = profile.constant_columns(base, candidates).where("constant").select("column").collect()
-        sparse = (
-            profile.sparse_columns(base, self.missing_threshold, candidates, self.missing_match)
-            .where("dropped").select("column").collect()
-        )
-        dropped_constant = [r[0] for r in const]
-        dropped_sparse = [r[0] for r in sparse if r[0] not in dropped_constant]
+        counts = value_counts(base, candidates).persist()
+        try:
+            return self._fit_from_counts(base, types, candidates, counts)
+        finally:
+            counts.unpersist()
+
+    def _fit_from_counts(self, base, types, candidates, counts) -> PreparedTable:
+        kind = F.col("column")
+        is_double = kind.isin([c for c in candidates if isinstance(types[c], (DoubleType, FloatType))])
+        is_text = kind.isin([c for c in candidates if isinstance(types[c], StringType)])
+        v = F.col("value")
+        text_missing = v.isNull() | (v == "")
+        for tok in profile.MISSING_TOKENS:
+            text_missing = text_missing | (v.contains(tok) if self.missing_match == "contains" else (v == tok))
+        missing = F.when(is_text, text_missing).when(is_double, v.isNull() | (v == "NaN")).otherwise(v.isNull())
+        per_col = {
+            r["column"]: r
+            for r in counts.groupBy("column").agg(
+                F.count(F.lit(1)).alias("distinct"),
+                F.sum("n").alias("rows"),
+                F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("missing"),
+                F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            ).collect()
+        }
+        dropped_constant = [c for c in candidates if per_col[c]["distinct"] == 1]
+        dropped_sparse = [
+            c for c in candidates
+            if c not in dropped_constant and per_col[c]["missing"] > self.missing_threshold * per_col[c]["rows"]
+        ]
         kept = [c for c in base.columns if c not in dropped_constant and c not in dropped_sparse]
         table = base.select(*kept)
         numeric = numeric_columns(table, exclude=self.keys)
         text = text_columns(table, exclude=self.keys)
-        means = MeanImputer(numeric).fit(table)
-        fills = CategoryImputer(text, self.category_strategy).fit(table)
-        clean = fills.transform(means.transform(table))
+
+        # Means of numeric columns over non-NULL, non-NaN values, from the counts.
+        means: dict[str, float | int | None] = {c: None for c in numeric}
+        if numeric:
+            num = counts.where(kind.isin(numeric) & v.isNotNull() & (v != "NaN"))
+            for r in num.groupBy("column").agg(
+                (F.sum(v.cast("double") * F.col("n")) / F.sum("n")).alias("mean")
+            ).collect():
+                m = r["mean"]
+                means[r["column"]] = int(m) if isinstance(types[r["column"]], INTEGRAL_TYPES) else float(m)
+
+        # Fill value of each text column, then its categories by frequency after filling.
+        fills: dict[str, str | None] = {c: None for c in text}
+        labels: list[list[str]] = []
+        if text:
+            present = counts.where(kind.isin(text) & v.isNotNull())
+            rank_key = F.col("n") if self.category_strategy == "rarest" else -F.col("n")
+            for r in present.groupBy("column").agg(F.min_by(v, F.struct(rank_key, v)).alias("fill")).collect():
+                fills[r["column"]] = r["fill"]
+            fill_of = F.element_at(
+                F.create_map(*[x for c in text for x in (F.lit(c), F.lit(fills[c]))]), kind
+            )
+            nulls_of = F.element_at(
+                F.create_map(*[x for c in text for x in (F.lit(c), F.lit(int(per_col[c]["nulls"])))]), kind
+            )
+            filled = present.withColumn("n", F.col("n") + F.when(v == fill_of, nulls_of).otherwise(0))
+            by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in text}
+            for r in filled.select("column", "value", "n").collect():
+                by_col[r["column"]].append((-int(r["n"]), r["value"]))
+            labels = [[val for _, val in sorted(by_col[c], key=lambda t: (t[0], t[1].encode("utf-8")))] for c in text]
+
+        mean_model = MeanImputerModel(means)
+        fill_model = CategoryImputerModel(fills)
         features = [c for c in numeric if c != self.target]
-        corr_rows = stats.correlation_with_target(clean, self.target, features).collect()
-        correlations = []
-        for r in corr_rows:
-            cval = r["correlation"]
-            correlations.append((r["column"], cval, cval is not None and abs(cval) < self.corr_threshold))
+        correlations: list[tuple[str, float | None, bool]] = []
         if self.select_before_encode:
+            clean = fill_model.transform(mean_model.transform(table))
+            for r in stats.correlation_with_target(clean, self.target, features).collect():
+                cval = r["correlation"]
+                correlations.append((r["column"], cval, cval is not None and abs(cval) < self.corr_threshold))
             low = {c for c, _, d in correlations if d}
             features = [c for c in features if c not in low]
-        encoder = FeatureEncoder(features, text).fit(clean)
-        width = encoder.width
+        encoder = FeatureEncoder(features, text).fit(table, labels=labels if text else None)
         return PreparedTable(
             keys=self.keys,
             target=self.target,
@@ -115,11 +202,12 @@ class TablePreparer:
             dropped_sparse=dropped_sparse,
             numeric_features=features,
             category_features=text,
-            means=means,
-            fills=fills,
+            means=mean_model,
+            fills=fill_model,
             encoder=encoder,
-            width=width,
+            width=encoder.width,
             correlations=correlations,
+            corr_threshold=self.corr_threshold,
         )
 
 

@@ -83,14 +83,29 @@ def pair_stats(y: Column | str, x: Column | str) -> tuple[Column, Column]:
     return cov, corr
 
 
+def _pairs_long(df: DataFrame, pairs: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One row per input row and pair: (key, y, x) for every (key, y column, x column)."""
+    return df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(k).alias("_k"), F.col(y).cast("double").alias("_y"), F.col(x).cast("double").alias("_x"))
+            for k, y, x in pairs
+        ])).alias("_p")
+    ).select("_p.*")
+
+
 def cov_corr_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """``column, covariance, correlation`` of each column with ``target``, one pass."""
-    aggs = []
-    for c in columns:
-        cov, corr = pair_stats(F.col(target).cast("double"), F.col(c).cast("double"))
-        aggs.append(F.struct(cov.alias("covariance"), corr.alias("correlation")).alias(c))
-    one = df.agg(*aggs)
-    return one.unpivot([], list(columns), "column", "_v").select("column", "_v.*")
+    """``column, covariance, correlation`` of each column with ``target``, one pass.
+
+    The (target, column) pairs are unpivoted and aggregated by column, which
+    keeps the generated code small whatever the number of columns; the
+    aggregation combines inside each task, so only one row per column and task
+    is shuffled.
+    """
+    long = _pairs_long(df, [(c, target, c) for c in columns])
+    cov, corr = pair_stats("_y", "_x")
+    out = long.groupBy(F.col("_k").alias("column")).agg(cov.alias("covariance"), corr.alias("correlation"))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
+    return out.orderBy(order)
 
 
 def correlation_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
@@ -101,22 +116,17 @@ def correlation_with_target(df: DataFrame, target: str, columns: Sequence[str])
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], flag_above: float = 0.75) -> DataFrame:
     """Every unordered pair (col_a before col_b in ``columns``): correlation and a flag.
 
-    All pairs share one aggregation over the table, so it is one pass whatever
-    the number of pairs (quadratic in columns, constant in rows).
+    All pairs share one pass: each row is unpivoted into one (pair, a, b) row
+    per pair and the pairs are aggregated by key with map-side combining.
     """
     cols = list(columns)
-    names, aggs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            _, corr = pair_stats(F.col(a).cast("double"), F.col(b).cast("double"))
-            name = f"p{len(names)}"
-            names.append((name, a, b))
-            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("correlation")).alias(name))
-    one = df.agg(*aggs)
-    out = one.unpivot([], [n for n, _, _ in names], "_k", "_v").select("_v.*")
-    return out.select(
-        "col_a",
-        "col_b",
+    pairs = [(f"{a}\u0001{b}", a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    long = _pairs_long(df, pairs)
+    _, corr = pair_stats("_y", "_x")
+    agg = long.groupBy("_k").agg(corr.alias("correlation"))
+    return agg.select(
+        F.split_part("_k", F.lit("\u0001"), F.lit(1)).alias("col_a"),
+        F.split_part("_k", F.lit("\u0001"), F.lit(2)).alias("col_b"),
         "correlation",
         F.coalesce(F.abs("correlation") > flag_above, F.lit(False)).alias("flagged"),
     )

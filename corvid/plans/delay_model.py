@@ -110,7 +110,7 @@ def run_delay_model_job(
             summary_dir=summary_dir,
             histogram=spark.read.parquet(f"{output_dir}/arr_delay_histogram"),
             cov_corr=spark.read.parquet(f"{output_dir}/target_cov_corr"),
-            correlation_report=prepared.correlation_report(spark),
+            correlation_report=prepared.correlation_report(typed),
         )
     finally:
         typed.unpersist()

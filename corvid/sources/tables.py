@@ -7,6 +7,7 @@ rejected by the Parquet reader instead of silently changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corvid.sources.schema import flat_schema
@@ -35,10 +36,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as a single Parquet row group is read by one task, which
+    would leave every core but one idle in the CPU-heavy steps (casts, regular
+    expressions) before the first shuffle. Such a scan is hash-partitioned over
+    the default parallelism (no sort is needed, and filters and column pruning
+    still reach the scan). Large inputs already have many splits and are left
+    as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``, with its declared schema when one is known."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread_small_scan(df) if spread else df

@@ -116,3 +116,20 @@ def test_cv_job_laws(spark, sf001):
     m = delay_model.flight_delay_cv_job(spark, sf001).first()
     assert m.reg_param in (0.01, 0.1, 0.5) and m.elastic_net_param in (0.0, 0.5, 1.0)
     assert math.isclose(m.mse, m.rmse ** 2, rel_tol=1e-9) and m.r2 > 0.8
+
+
+def test_prepared_labels_equal_string_indexer(spark, sf001):
+    """Category labels derived from the value counts equal a StringIndexer fitted on the cleaned rows."""
+    from corvid.operators.features import string_indexer
+    from corvid.plans.flight_prep import flight_preparer
+    from corvid.plans.flights import cast_flight_table
+
+    df = cast_flight_table(spark, sf001)
+    prepared = flight_preparer().fit(df)
+    clean = prepared.clean(df)
+    assert clean.where(F.col("Origin").isNull() | F.col("ArrDelay").isNull()).count() == 0
+    reference = string_indexer(prepared.category_features).fit(clean)
+    ours = [list(m.labels) for m in prepared.encoder.indexer]
+    assert ours == [list(x) for x in reference.labelsArray]
+    assert prepared.width == len(prepared.numeric_features) + sum(len(x) - 1 for x in ours)
+    assert set(prepared.dropped_sparse) >= {"TailNum", "CancellationCode"}
