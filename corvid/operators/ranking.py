@@ -8,6 +8,7 @@ a window without ``partitionBy`` (which would pull every row into one task).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import pandas as pd
@@ -32,16 +33,65 @@ def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) == top)
 
 
-def _offsets_frame(sorted_df: DataFrame) -> dict[int, int]:
-    counts = (
-        sorted_df.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    by_pid = {r["pid"]: r["n"] for r in counts}
-    offsets, running = {}, 0
-    for pid in sorted(by_pid):
-        offsets[pid] = running
-        running += by_pid[pid]
-    return offsets
+def _make_key_text():
+    """A function giving a comparable text form of one row's rank key.
+
+    NULL is one value; a column read as float in one batch (because it holds
+    NULLs) and as int in another gives the same text for the same number.
+    Built inside a function so that it travels to Python workers by value.
+    """
+
+    def plain(v):
+        if v is None or (not isinstance(v, str) and pd.isna(v)):
+            return None
+        if hasattr(v, "item"):
+            v = v.item()
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        return v
+
+    def key_text(values) -> str:
+        return json.dumps([plain(v) for v in values], default=str)
+
+    return key_text
+
+
+def _partition_summaries(fixed: DataFrame, rank_cols: list[str]) -> list:
+    """Per partition: row count, first and last rank key, and the local start of the last tie group."""
+
+    key_text = _make_key_text()
+
+    def summarize(batches):
+        pid = TaskContext.get().partitionId()
+        n, first, last, last_start = 0, None, None, 0
+        for pdf in batches:
+            keys = pdf[rank_cols].itertuples(index=False, name=None) if rank_cols else [()] * len(pdf)
+            for key in keys:
+                n += 1
+                k = key_text(key)
+                if first is None:
+                    first = k
+                if k != last:
+                    last, last_start = k, n
+        yield pd.DataFrame({"pid": [pid], "n": [n], "first_key": [first], "last_key": [last], "last_start": [last_start]})
+
+    schema = "pid int, n long, first_key string, last_key string, last_start long"
+    return fixed.mapInPandas(summarize, schema).collect()
+
+
+def _plan_offsets(summaries) -> dict[int, tuple[int, str | None, int | None]]:
+    """Each partition's row offset and the tie group (key, rank) carried in from earlier partitions."""
+    plan, offset, carry_key, carry_rank = {}, 0, None, None
+    for r in sorted(summaries, key=lambda r: r["pid"]):
+        plan[r["pid"]] = (offset, carry_key, carry_rank)
+        if r["n"] > 0:
+            if r["last_start"] == 1 and r["first_key"] == carry_key:
+                last_rank = carry_rank
+            else:
+                last_rank = offset + r["last_start"]
+            carry_key, carry_rank = r["last_key"], last_rank
+        offset += r["n"]
+    return plan
 
 
 def with_positions(
@@ -58,30 +108,31 @@ def with_positions(
     of the leading entries of ``order``; ``rank`` is 1 + the number of rows
     ordered strictly before the first row that ties with this one on them.
 
-    The rows are range-partitioned on the order (on its ``rank_by`` prefix when
-    a rank is wanted, so that tied rows share a partition), sorted within
-    partitions and checkpointed to the shared checkpoint folder, which fixes the
-    partition boundaries. One small job counts the rows of each partition; each
-    task then numbers its own rows from its partition's offset. Only one number
-    per partition reaches the driver, and no task holds more than its range.
+    The rows are range-partitioned on the whole order (so a value shared by
+    many rows is spread over several partitions), sorted within partitions and
+    checkpointed to the shared checkpoint folder, which fixes the partition
+    boundaries. One small job summarizes each partition (row count, first and
+    last rank key); the driver turns these, one row per partition, into
+    offsets and the tie group that continues from the previous partition; each
+    task then numbers its own rows. No task holds more than its range.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = num_partitions or default_parallelism(df.sparkSession)
     rank_cols = list(rank_by or [])
-    part_keys = list(order[: len(rank_cols)]) if rank_cols else list(order)
-    sorted_df = df.repartitionByRange(n, *part_keys).sortWithinPartitions(*order)
-    fixed = sorted_df.checkpoint(eager=True)
-    offsets = _offsets_frame(fixed)
+    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    plan = _plan_offsets(_partition_summaries(fixed, rank_cols))
     out_fields = list(fixed.schema.fields) + [StructField(position_name, LongType(), False)]
     if rank_cols:
         out_fields.append(StructField(rank_name, IntegerType(), False))
     out_schema = StructType(out_fields)
 
+    key_text = _make_key_text()
+
     def number(batches):
         pid = TaskContext.get().partitionId()
-        start = offsets.get(pid, 0)
+        start, carry_key, carry_rank = plan.get(pid, (0, None, None))
         seen = 0
-        prev_key, prev_rank = object(), None
+        prev_key, prev_rank = carry_key, carry_rank
         for pdf in batches:
             m = len(pdf)
             pos = pd.Series(range(start + seen + 1, start + seen + m + 1), index=pdf.index, dtype="int64")
@@ -89,9 +140,9 @@ def with_positions(
             if rank_cols:
                 ranks = []
                 for key, p in zip(pdf[rank_cols].itertuples(index=False, name=None), pos):
-                    key = tuple(None if pd.isna(v) else v for v in key)
-                    if key != prev_key:
-                        prev_key, prev_rank = key, int(p)
+                    k = key_text(key)
+                    if k != prev_key:
+                        prev_key, prev_rank = k, int(p)
                     ranks.append(prev_rank)
                 pdf[rank_name] = pd.Series(ranks, index=pdf.index, dtype="int32")
             seen += m

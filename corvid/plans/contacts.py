@@ -69,17 +69,27 @@ def group_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grouped_udaf_mean_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean age per country through a user-defined pandas aggregate.
 
-    Each country's ages reach the aggregate as one pandas Series, so a group
-    must fit in a Python worker's memory; the built-in ``avg`` of
-    :func:`group_avg` has no such limit and gives the same result.
+    The aggregate runs once per (country, input split), so no Python worker
+    ever holds more than one split's rows of a country, however large the
+    country is; the per-split means are then combined, weighted by their
+    counts, with built-in sums. The result equals :func:`group_avg`.
     """
 
-    @F.pandas_udf("double")
-    def mean_age(ages: pd.Series) -> float:
+    # The user aggregates are defined here so they travel to the workers by value.
+    def mean_of_ages(ages: pd.Series) -> float:
         vals = ages.dropna()
         return float(vals.mean()) if len(vals) else None
 
-    return people(spark, tables_dir).groupBy("country").agg(mean_age(age_years()).alias("average_age"))
+    def count_of_ages(ages: pd.Series) -> int:
+        return int(ages.notna().sum())
+
+    user_mean = F.pandas_udf(mean_of_ages, "double")
+    user_count = F.pandas_udf(count_of_ages, "long")
+    ages = people(spark, tables_dir).select("country", age_years().alias("age"), F.spark_partition_id().alias("_split"))
+    partial = ages.groupBy("country", "_split").agg(user_mean("age").alias("m"), user_count("age").alias("k"))
+    return partial.groupBy("country").agg(
+        F.try_divide(F.sum(F.col("m") * F.col("k")), F.sum("k")).alias("average_age")
+    )
 
 
 def group_collect_list(spark: SparkSession, tables_dir: str) -> DataFrame:

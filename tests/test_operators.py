@@ -150,3 +150,38 @@ def test_word_count_brute_force(spark):
     got = {r.word: r["count"] for r in word_counts(df).collect()}
     want = Counter(t for v in lines for t in v.split(" ") if t != "")
     assert got == dict(want)
+
+
+def test_ranks_with_a_tie_spanning_partitions(spark):
+    # One value holds most rows, so its tie group crosses several range partitions.
+    rows = [(i, 7 if i % 10 else i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    out = with_positions(df, [F.col("v").desc(), F.col("id").asc()], rank_by=["v"], num_partitions=8).collect()
+    expect = sorted(rows, key=lambda r: (-r[1], r[0]))
+    first_pos = {}
+    for pos, r in enumerate(expect, start=1):
+        first_pos.setdefault(r[1], pos)
+    assert sorted(r.position for r in out) == list(range(1, 2001))
+    assert all(r["rank"] == first_pos[r.v] for r in out)
+    assert len({r.v for r in out if r["rank"] == 1}) == 1
+
+
+def test_union_all_and_flat_map(spark):
+    from corvid.operators.sets import flat_map, union_all
+
+    a = spark.createDataFrame([(1, "x")], "id long, v string")
+    b = spark.createDataFrame([("2", "y"), ("NA", "z"), ("2", "y")], "id string, v string")
+    rows = sorted((r.id, r.v) for r in union_all([a, b]).collect() if r.id is not None)
+    assert rows == [(1, "x"), (2, "y"), (2, "y")]
+    assert union_all([a, b]).count() == 4
+
+    def split_words(pdf):
+        # Made-up expansion: one output row per word, none for an empty line.
+        out = [(i, w) for i, line in zip(pdf.id, pdf.v) for w in line.split()]
+        import pandas as pd
+
+        return pd.DataFrame(out, columns=["id", "word"])
+
+    lines = spark.createDataFrame([(1, "a b"), (2, ""), (3, "c")], "id long, v string")
+    got = sorted(tuple(r) for r in flat_map(lines, split_words, "id long, word string").collect())
+    assert got == [(1, "a"), (1, "b"), (3, "c")]
