@@ -113,19 +113,34 @@ def with_positions(
     checkpointed to the shared checkpoint folder, which fixes the partition
     boundaries. One small job summarizes each partition (row count, first and
     last rank key); the driver turns these, one row per partition, into
-    offsets and the tie group that continues from the previous partition; each
-    task then numbers its own rows. No task holds more than its range.
+    offsets. Positions are then a JVM expression: the partition's offset plus
+    the row's index within its partition (both carried by
+    ``monotonically_increasing_id``). Ranks are numbered per partition in
+    Python, continuing a tie group from the previous partition. No task holds
+    more than its range.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = num_partitions or default_parallelism(df.sparkSession)
     rank_cols = list(rank_by or [])
     fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    if not rank_cols:
+        counts = fixed.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
+        by_pid = {r["pid"]: r["n"] for r in counts}
+        parts = fixed.rdd.getNumPartitions()
+        offsets, running = [], 0
+        for pid in range(parts):
+            offsets.append(running)
+            running += by_pid.get(pid, 0)
+        rid = F.monotonically_increasing_id()
+        pid_col = F.shiftright(rid, 33).cast("int")
+        local = rid.bitwiseAND(F.lit((1 << 33) - 1))
+        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid_col + 1)
+        return fixed.withColumn(position_name, offset + local + 1)
+
     plan = _plan_offsets(_partition_summaries(fixed, rank_cols))
     out_fields = list(fixed.schema.fields) + [StructField(position_name, LongType(), False)]
-    if rank_cols:
-        out_fields.append(StructField(rank_name, IntegerType(), False))
+    out_fields.append(StructField(rank_name, IntegerType(), False))
     out_schema = StructType(out_fields)
-
     key_text = _make_key_text()
 
     def number(batches):
@@ -137,14 +152,13 @@ def with_positions(
             m = len(pdf)
             pos = pd.Series(range(start + seen + 1, start + seen + m + 1), index=pdf.index, dtype="int64")
             pdf = pdf.assign(**{position_name: pos})
-            if rank_cols:
-                ranks = []
-                for key, p in zip(pdf[rank_cols].itertuples(index=False, name=None), pos):
-                    k = key_text(key)
-                    if k != prev_key:
-                        prev_key, prev_rank = k, int(p)
-                    ranks.append(prev_rank)
-                pdf[rank_name] = pd.Series(ranks, index=pdf.index, dtype="int32")
+            ranks = []
+            for key, p in zip(pdf[rank_cols].itertuples(index=False, name=None), pos):
+                k = key_text(key)
+                if k != prev_key:
+                    prev_key, prev_rank = k, int(p)
+                ranks.append(prev_rank)
+            pdf[rank_name] = pd.Series(ranks, index=pdf.index, dtype="int32")
             seen += m
             yield pdf
 

@@ -147,7 +147,7 @@ def temp_view_sql(spark: SparkSession, tables_dir: str, view: str = "contacts")
     )
 
 
-def csv_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+def csv_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
     """Write people as header CSV (overwriting) and read them back with the people schema."""
     out = new_work_dir(spark, "people_csv")
     write_csv(people(spark, tables_dir), out, mode="overwrite", single_file=single_file)
@@ -179,7 +179,7 @@ def scan_csv_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out_df
 
 
-def json_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+def json_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
     out = new_work_dir(spark, "people_json")
     write_json(people(spark, tables_dir), out, mode="overwrite", single_file=single_file)
     return read_json(spark, out).select(*PEOPLE_COLUMNS)

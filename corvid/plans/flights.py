@@ -282,13 +282,12 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every record as Parquet (failing on an existing path), replace it in
-    overwrite mode, and return the rows read back."""
+def parquet_round_trip(spark: SparkSession, tables_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Write every record as Parquet to a fresh folder (by default failing if the
+    path exists; ``mode='overwrite'`` replaces it) and return the rows read back."""
     flights = raw_flights(spark, tables_dir)
     out = new_work_dir(spark, "flights_parquet")
-    write_parquet(flights, out, mode="errorifexists")
-    write_parquet(flights, out, mode="overwrite")
+    write_parquet(flights, out, mode=mode)
     return spark.read.schema(FLIGHT_SCHEMA).parquet(out)
 
 

@@ -185,3 +185,14 @@ def test_union_all_and_flat_map(spark):
     lines = spark.createDataFrame([(1, "a b"), (2, ""), (3, "c")], "id long, v string")
     got = sorted(tuple(r) for r in flat_map(lines, split_words, "id long, word string").collect())
     assert got == [(1, "a"), (1, "b"), (3, "c")]
+
+
+def test_positions_without_rank(spark):
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice(["x", "y", None]), rnd.random()) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    order = [F.col("g").asc_nulls_first(), F.col("v").desc(), F.col("id").asc()]
+    out = with_positions(df, order, num_partitions=7).collect()
+    expect = sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", -r[2], r[0]))
+    assert [r.id for r in sorted(out, key=lambda r: r.position)] == [r[0] for r in expect]
+    assert sorted(r.position for r in out) == list(range(1, 5001))
