@@ -22,7 +22,8 @@ from corvid.plans.flights import (
     export_monthly_summary,
     raw_flights,
 )
-from corvid.session import new_work_dir
+from corvid.session import CACHE_INPUT_LIMIT_BYTES, new_work_dir, path_bytes
+from corvid.sources.tables import table_path
 from corvid.sources.flights import FLIGHT_DROP_LIST, load_flight_files
 from corvid.sources.sinks import write_csv
 
@@ -58,6 +59,7 @@ def run_delay_model_job(
     max_iter: int = 10,
     reg_param: float = 0.3,
     elastic_net_param: float = 0.8,
+    cache_input: bool = False,
 ) -> DelayJobResult:
     """Cast, summarize, prepare, split, fit and evaluate the arrival-delay model.
 
@@ -69,7 +71,13 @@ def run_delay_model_job(
     """
     from corvid.functions.casts import cast_columns
 
-    typed = cast_columns(flights, DELAY_JOB_CASTS).persist(StorageLevel.MEMORY_AND_DISK)
+    # With ``cache_input`` the cast table is cached for the passes below; without
+    # it every pass reads only the columns it needs from the columnar source,
+    # which costs less than holding all columns of a large table in executor
+    # memory. The assembled features are always kept for the model passes.
+    typed = cast_columns(flights, DELAY_JOB_CASTS)
+    if cache_input:
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary_dir = f"{output_dir}/monthly_summary"
         export_monthly_summary(spark, typed, summary_dir)
@@ -113,13 +121,19 @@ def run_delay_model_job(
             correlation_report=prepared.correlation_report(typed),
         )
     finally:
-        typed.unpersist()
+        if cache_input:
+            typed.unpersist()
 
 
 def delay_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole flight job over the delivered flight table; returns the metrics row."""
+    """The whole flight job over the delivered flight table; returns the metrics row.
+
+    The cast table is cached when the stored table is small enough
+    (``CACHE_INPUT_LIMIT_BYTES``); larger tables are reread column-wise per pass.
+    """
     flights = raw_flights(spark, tables_dir)
-    return run_delay_model_job(spark, flights, new_work_dir(spark, "delay_model")).metrics
+    small = path_bytes(spark, table_path(tables_dir, "flights")) <= CACHE_INPUT_LIMIT_BYTES
+    return run_delay_model_job(spark, flights, new_work_dir(spark, "delay_model"), cache_input=small).metrics
 
 
 def delay_model_job_from_files(spark: SparkSession, delivery_dir: str, output_dir: str, fmt: str = "csv") -> DelayJobResult:

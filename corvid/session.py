@@ -43,3 +43,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Shuffle partition count configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Inputs up to this size are cached once and reread from executor memory;
+# larger ones are reread from their columnar files, one column set per pass.
+CACHE_INPUT_LIMIT_BYTES = 8 * 1024**3
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (one listing call on the file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())

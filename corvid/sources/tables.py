@@ -7,7 +7,6 @@ rejected by the Parquet reader instead of silently changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corvid.sources.schema import flat_schema
@@ -41,15 +40,15 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A table stored as a single Parquet row group is read by one task, which
     would leave every core but one idle in the CPU-heavy steps (casts, regular
-    expressions) before the first shuffle. Such a scan is hash-partitioned over
-    the default parallelism (no sort is needed, and filters and column pruning
-    still reach the scan). Large inputs already have many splits and are left
-    as they are.
+    expressions) before the first shuffle. Such a scan is spread round-robin
+    over the default parallelism; the repartition names no column, so filters
+    and column pruning still reach the scan. Large inputs already have many
+    splits and are left as they are.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartition(target)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
