@@ -291,6 +291,37 @@ def parquet_round_trip(spark: SparkSession, tables_dir: str, mode: str = "errori
     return spark.read.schema(FLIGHT_SCHEMA).parquet(out)
 
 
+
+def carrier_monthly_on_time(spark: SparkSession, tables_dir: str, on_time_minutes: float = 15.0) -> DataFrame:
+    """Per carrier, year and month: arrivals with a delay value, the share within
+    ``on_time_minutes`` of schedule, and the mean arrival delay."""
+    flights = cast_flight_table(spark, tables_dir).where(F.col(TARGET).isNotNull())
+    return flights.groupBy("UniqueCarrier", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        (F.count_if(F.col(TARGET) <= on_time_minutes) / F.count(F.lit(1))).alias("on_time_share"),
+        F.avg(TARGET).alias("avg_arr_delay"),
+    )
+
+
+def route_delay_ranking(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each origin airport, its ``k`` destinations with the highest mean
+    arrival delay (ties: destination ascending), ranked 1..k.
+
+    Routes are aggregated first, so each origin's window holds at most one row
+    per destination however busy the origin is.
+    """
+    from pyspark.sql import Window
+
+    routes = (
+        cast_flight_table(spark, tables_dir)
+        .where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull() & F.col(TARGET).isNotNull())
+        .groupBy("Origin", "Dest")
+        .agg(F.avg(TARGET).alias("avg_arr_delay"), F.count(F.lit(1)).alias("flights"))
+    )
+    w = Window.partitionBy("Origin").orderBy(F.col("avg_arr_delay").desc(), F.col("Dest").asc())
+    return routes.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # Each states the result of the query of the same name; tests compare them.
@@ -415,3 +446,19 @@ WHERE rn = 1
 
 # A Parquet round trip returns every record unchanged.
 PARQUET_ROUND_TRIP_SQL = "SELECT * FROM flights"
+
+CARRIER_MONTHLY_ON_TIME_SQL = f"""
+SELECT UniqueCarrier, Year, Month, count(*) AS arrivals,
+       count(*) FILTER (WHERE ArrDelay <= 15) / count(*) AS on_time_share, avg(ArrDelay) AS avg_arr_delay
+FROM ({CAST_FLIGHTS_SQL}) f WHERE ArrDelay IS NOT NULL GROUP BY UniqueCarrier, Year, Month
+"""
+
+ROUTE_DELAY_RANKING_SQL = f"""
+SELECT * FROM (
+  SELECT Origin, Dest, avg_arr_delay, flights,
+         CAST(row_number() OVER (PARTITION BY Origin ORDER BY avg_arr_delay DESC, Dest) AS INTEGER) AS rank
+  FROM (SELECT Origin, Dest, avg(ArrDelay) AS avg_arr_delay, count(*) AS flights
+        FROM ({CAST_FLIGHTS_SQL}) f
+        WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND ArrDelay IS NOT NULL GROUP BY Origin, Dest) r) t
+WHERE rank <= 5
+"""
