@@ -6,7 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.hashing import key_uniform
@@ -44,6 +44,7 @@ DELAY_JOB_CASTS = {
 @dataclass
 class DelayJobResult:
     metrics: DataFrame
+    input_rows: int
     summary_dir: str
     histogram: DataFrame
     cov_corr: DataFrame
@@ -75,7 +76,10 @@ def run_delay_model_job(
     # it every pass reads only the columns it needs from the columnar source,
     # which costs less than holding all columns of a large table in executor
     # memory. The assembled features are always kept for the model passes.
-    typed = cast_columns(flights, DELAY_JOB_CASTS)
+    # The input row count is observed while the monthly summary is computed,
+    # so reporting it costs no extra pass.
+    seen = Observation("delay_job_input")
+    typed = cast_columns(flights, DELAY_JOB_CASTS).observe(seen, F.count(F.lit(1)).alias("rows"))
     if cache_input:
         typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -115,6 +119,7 @@ def run_delay_model_job(
         )
         return DelayJobResult(
             metrics=metrics,
+            input_rows=int(seen.get["rows"]),
             summary_dir=summary_dir,
             histogram=spark.read.parquet(f"{output_dir}/arr_delay_histogram"),
             cov_corr=spark.read.parquet(f"{output_dir}/target_cov_corr"),

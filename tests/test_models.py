@@ -133,3 +133,17 @@ def test_prepared_labels_equal_string_indexer(spark, sf001):
     assert ours == [list(x) for x in reference.labelsArray]
     assert prepared.width == len(prepared.numeric_features) + sum(len(x) - 1 for x in ours)
     assert set(prepared.dropped_sparse) >= {"TailNum", "CancellationCode"}
+
+
+def test_delay_job_reports_input_rows_and_side_outputs(spark, sf0001, tmp_path):
+    from corvid.plans.flights import raw_flights
+
+    flights = raw_flights(spark, sf0001)
+    out = str(tmp_path / "job")
+    result = delay_model.run_delay_model_job(spark, flights, out)
+    m = result.metrics.first()
+    assert result.input_rows == flights.count() == m.n_train + m.n_test
+    assert result.histogram.count() == 30
+    assert result.cov_corr.count() == 14
+    assert spark.read.json(result.summary_dir).count() > 0
+    assert {r.column for r in result.correlation_report.collect()} >= {"DepDelay"}

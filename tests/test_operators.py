@@ -6,7 +6,6 @@ import math
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import merge, profile, stats
