@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.session import list_files
+
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``, all columns unchanged.
@@ -30,19 +32,14 @@ def merge_latest(current: DataFrame | None, delivered: DataFrame, key: str, orde
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name[2:]))
-    return sorted(found)
+    """Committed version numbers under ``table_dir`` (folders ``v=<n>`` holding data files).
+
+    A version's files become visible only when its write commits, so a failed
+    merge leaves no partial version behind.
+    """
+    files = list_files(spark, table_dir)
+    found = files.select(F.regexp_extract("path", r"/v=([0-9]+)/", 1).alias("v")).where("v != ''").distinct()
+    return sorted(int(r["v"]) for r in found.collect())
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:

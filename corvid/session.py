@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,9 +52,24 @@ def default_parallelism(spark: SparkSession) -> int:
 CACHE_INPUT_LIMIT_BYTES = 8 * 1024**3
 
 
+def list_files(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """``path, length`` of the data files under ``path`` (names starting with '_' or '.' are skipped).
+
+    Uses the file-listing source, selecting only metadata, so no file content is read.
+    A missing ``path`` gives an empty listing.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    try:
+        return reader.load(path).select("path", "length")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], "path string, length bigint")
+        raise
+
+
 def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (one listing call on the file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+    """Total size of the data files under ``path``."""
+    total = list_files(spark, path).agg(F.sum("length")).first()[0]
+    return int(total or 0)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from corvid.sources.schema import flat_schema
 
+from corvid.session import list_files
 from corvid.sources.readers import CSV_READ_OPTIONS
 
 # The 29 columns of the monthly flight files plus a record key and the delivery file name.
@@ -59,15 +60,7 @@ class NoInputFilesError(FileNotFoundError):
 
 
 def _has_input(spark: SparkSession, path: str, glob: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    status = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + glob))
-    if fs.getFileStatus(hadoop_path).isFile():
-        return True
-    return status is not None and len(status) > 0
+    return list_files(spark, path, glob, recursive=False).limit(1).count() > 0
 
 
 def load_flight_files(
