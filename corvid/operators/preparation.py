@@ -83,15 +83,16 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class TablePreparer:
-    """Learn the preparation from one table.
-
-    All statistics the fit needs come from one count of (column, value) pairs
-    over the candidate columns: distinct values (constant columns), missing
-    counts (the missing rule is applied to distinct values, not to rows),
-    numeric means, the fill value of each text column and the frequency order
-    of its categories after filling. That is a single shuffle whose size is the
-    number of distinct values, followed by small aggregations of the counts;
-    only per-column results and category labels reach the driver.
+    """Learn the preparation from one table, in two passes over it.
+
+    Numeric columns: one global aggregation gives rows, NULLs, NaNs, bounds
+    (a column is constant when its bounds agree and it has no NULL, or when it
+    is all NULL) and means. Text columns: one count of (column, value) pairs
+    gives distinct values, missing counts (the missing rule is applied to
+    distinct values, not to rows), the fill value of each column and the
+    frequency order of its categories after filling. The second pass is a
+    single shuffle whose size is the number of distinct text values; only
+    per-column results and category labels reach the driver.
     """
 
     def __init__(
@@ -118,49 +119,83 @@ class TablePreparer:
         base = df.drop(*self.drop)
         types = {f.name: f.dataType for f in base.schema.fields}
         candidates = [c for c in base.columns if c not in self.keys]
-        counts = value_counts(base, candidates).persist()
+        texts = [c for c in candidates if isinstance(types[c], StringType)]
+        counts = value_counts(base, texts).persist()
         try:
             return self._fit_from_counts(base, types, candidates, counts)
         finally:
             counts.unpersist()
 
+    def _numeric_profile(self, base: DataFrame, types, columns: list[str]) -> dict[str, dict]:
+        """Rows, NULLs, NaNs, bounds and mean of each numeric column in one aggregation."""
+        if not columns:
+            return {}
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, c in enumerate(columns):
+            x = F.col(c)
+            is_float = isinstance(types[c], (DoubleType, FloatType))
+            value = F.when(~F.isnan(x), x) if is_float else x
+            aggs += [
+                F.count_if(x.isNull()).alias(f"nulls{i}"),
+                (F.count_if(F.isnan(x)) if is_float else F.lit(0)).alias(f"nans{i}"),
+                F.min(x).alias(f"min{i}"),
+                F.max(x).alias(f"max{i}"),
+                F.avg(value.cast("double")).alias(f"mean{i}"),
+            ]
+        row = base.agg(*aggs).first()
+        out = {}
+        for i, c in enumerate(columns):
+            nulls, rows = int(row[f"nulls{i}"]), int(row["_rows"])
+            lo, hi = row[f"min{i}"], row[f"max{i}"]
+            same = lo is not None and (lo == hi or (lo != lo and hi != hi))  # NaN equals NaN here
+            out[c] = {
+                "rows": rows,
+                "nulls": nulls,
+                "missing": nulls + int(row[f"nans{i}"]),
+                # One distinct value: all NULL, or no NULL and one value (NaN counts as a value).
+                "constant": nulls == rows or (nulls == 0 and same),
+                "mean": row[f"mean{i}"],
+            }
+        return out
+
     def _fit_from_counts(self, base, types, candidates, counts) -> PreparedTable:
         kind = F.col("column")
-        is_double = kind.isin([c for c in candidates if isinstance(types[c], (DoubleType, FloatType))])
-        is_text = kind.isin([c for c in candidates if isinstance(types[c], StringType)])
         v = F.col("value")
+        numeric_candidates = [c for c in candidates if profile.is_numeric_type(types[c])]
+        stats_of = self._numeric_profile(base, types, numeric_candidates)
         text_missing = v.isNull() | (v == "")
         for tok in profile.MISSING_TOKENS:
             text_missing = text_missing | (v.contains(tok) if self.missing_match == "contains" else (v == tok))
-        missing = F.when(is_text, text_missing).when(is_double, v.isNull() | (v == "NaN")).otherwise(v.isNull())
-        per_col = {
-            r["column"]: r
-            for r in counts.groupBy("column").agg(
-                F.count(F.lit(1)).alias("distinct"),
-                F.sum("n").alias("rows"),
-                F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("missing"),
-                F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-            ).collect()
-        }
-        dropped_constant = [c for c in candidates if per_col[c]["distinct"] == 1]
+        for r in counts.groupBy("column").agg(
+            F.count(F.lit(1)).alias("distinct"),
+            F.sum("n").alias("rows"),
+            F.sum(F.when(text_missing, F.col("n")).otherwise(0)).alias("missing"),
+            F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        ).collect():
+            stats_of[r["column"]] = {
+                "rows": int(r["rows"]),
+                "nulls": int(r["nulls"]),
+                "missing": int(r["missing"]),
+                "constant": r["distinct"] == 1,
+            }
+        # Columns of other types (dates, booleans) are kept and not profiled.
+        profiled = [c for c in candidates if c in stats_of]
+        dropped_constant = [c for c in profiled if stats_of[c]["constant"]]
         dropped_sparse = [
-            c for c in candidates
-            if c not in dropped_constant and per_col[c]["missing"] > self.missing_threshold * per_col[c]["rows"]
+            c for c in profiled
+            if c not in dropped_constant and stats_of[c]["missing"] > self.missing_threshold * stats_of[c]["rows"]
         ]
         kept = [c for c in base.columns if c not in dropped_constant and c not in dropped_sparse]
         table = base.select(*kept)
         numeric = numeric_columns(table, exclude=self.keys)
         text = text_columns(table, exclude=self.keys)
 
-        # Means of numeric columns over non-NULL, non-NaN values, from the counts.
-        means: dict[str, float | int | None] = {c: None for c in numeric}
-        if numeric:
-            num = counts.where(kind.isin(numeric) & v.isNotNull() & (v != "NaN"))
-            for r in num.groupBy("column").agg(
-                (F.sum(v.cast("double") * F.col("n")) / F.sum("n")).alias("mean")
-            ).collect():
-                m = r["mean"]
-                means[r["column"]] = int(m) if isinstance(types[r["column"]], INTEGRAL_TYPES) else float(m)
+        # Means of numeric columns over non-NULL, non-NaN values; integer columns truncate.
+        means: dict[str, float | int | None] = {}
+        for c in numeric:
+            m = stats_of[c]["mean"]
+            means[c] = None if m is None else (int(m) if isinstance(types[c], INTEGRAL_TYPES) else float(m))
+        per_col = stats_of
 
         # Fill value of each text column, then its categories by frequency after filling.
         fills: dict[str, str | None] = {c: None for c in text}
