@@ -195,3 +195,21 @@ def test_positions_without_rank(spark):
     expect = sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", -r[2], r[0]))
     assert [r.id for r in sorted(out, key=lambda r: r.position)] == [r[0] for r in expect]
     assert sorted(r.position for r in out) == list(range(1, 5001))
+
+
+def test_table_preparer_constant_and_sparse_columns(spark):
+    from corvid.operators.preparation import TablePreparer
+
+    nan = float("nan")
+    rows = [
+        (i, float(i % 7), None, 5.0, nan, (5 if i % 2 else None), ["a", "b", "b", "NA"][i % 4], "k")
+        for i in range(40)
+    ]
+    df = spark.createDataFrame(
+        rows, "id long, y double, all_null int, const double, all_nan double, half int, t string, one string"
+    )
+    prepared = TablePreparer(target="y", keys=["id"], missing_threshold=0.2).fit(df)
+    assert set(prepared.dropped_constant) == {"all_null", "const", "all_nan", "one"}
+    assert prepared.dropped_sparse == ["t", "half"] or set(prepared.dropped_sparse) == {"t", "half"}
+    assert prepared.kept == ["id", "y"]
+    assert prepared.width == 0
