@@ -8,6 +8,7 @@ one row per bin is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,52 +84,85 @@ def pair_stats(y: Column | str, x: Column | str) -> tuple[Column, Column]:
     return cov, corr
 
 
-def _pairs_long(df: DataFrame, pairs: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """One row per input row and pair: (key, y, x) for every (key, y column, x column)."""
-    return df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(k).alias("_k"), F.col(y).cast("double").alias("_y"), F.col(x).cast("double").alias("_x"))
-            for k, y, x in pairs
-        ])).alias("_p")
-    ).select("_p.*")
+def pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]) -> list[tuple]:
+    """Sample covariance and Pearson correlation of column pairs over the rows
+    where both values are non-NULL, for many pairs in two passes.
 
+    A value of each column from the first rows (at most a thousand are read)
+    serves as a shift that keeps the sums well conditioned. One pass then
+    groups the rows by their NULL pattern over
+    ``columns`` (at most 2^k groups, a handful in practice, combined inside each
+    task before the shuffle) and sums the shifted values, squares and cross
+    products, with each column's bounds. A pair's statistics add up the groups
+    in which both columns are present. The bounds decide zero variance exactly,
+    so a column that is constant on a pair's rows gives a NULL correlation.
 
-def cov_corr_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """``column, covariance, correlation`` of each column with ``target``, one pass.
-
-    The (target, column) pairs are unpivoted and aggregated by column, which
-    keeps the generated code small whatever the number of columns; the
-    aggregation combines inside each task, so only one row per column and task
-    is shuffled.
+    Returns ``(a, b, n, covariance, correlation)`` per pair, in the given order.
+    Covariance is NULL below two rows; correlation is NULL below two rows or
+    when either side is constant.
     """
-    long = _pairs_long(df, [(c, target, c) for c in columns])
-    cov, corr = pair_stats("_y", "_x")
-    out = long.groupBy(F.col("_k").alias("column")).agg(cov.alias("covariance"), corr.alias("correlation"))
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
-    return out.orderBy(order)
+    cols = list(columns)
+    idx = {c: i for i, c in enumerate(cols)}
+    xs = [F.col(c).cast("double") for c in cols]
+    head = df.select(*[x.alias(f"m{i}") for i, x in enumerate(xs)]).limit(1000)
+    centre_row = head.agg(*[F.first(f"m{i}", ignorenulls=True).alias(f"m{i}") for i in range(len(xs))]).first()
+    centres = [float(centre_row[f"m{i}"]) if centre_row[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
+    d = [F.coalesce(x - F.lit(c), F.lit(0.0)) for x, c in zip(xs, centres)]
+    needed = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in range(len(cols))})
+    pattern = F.concat(*[F.when(x.isNull(), "0").otherwise("1") for x in xs])
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(d[i]).alias(f"s{i}") for i in range(len(cols))]
+    aggs += [F.min(xs[i]).alias(f"lo{i}") for i in range(len(cols))]
+    aggs += [F.max(xs[i]).alias(f"hi{i}") for i in range(len(cols))]
+    aggs += [F.sum(d[i] * d[j]).alias(f"p{i}_{j}") for i, j in needed]
+    groups = df.groupBy(pattern.alias("_pattern")).agg(*aggs).collect()
+    out = []
+    for a, b in pairs:
+        i, j = idx[a], idx[b]
+        present = [g for g in groups if g["_pattern"][i] == "1" and g["_pattern"][j] == "1"]
+        n = sum(g["n"] for g in present)
+        if n < 2:
+            out.append((a, b, n, None, None))
+            continue
+        si = sum(g[f"s{i}"] for g in present)
+        sj = sum(g[f"s{j}"] for g in present)
+        pii = sum(g[f"p{i}_{i}"] for g in present)
+        pjj = sum(g[f"p{j}_{j}"] for g in present)
+        pij = sum(g[f"p{min(i, j)}_{max(i, j)}"] for g in present)
+        cxy = pij - si * sj / n
+        vx = pii - si * si / n
+        vy = pjj - sj * sj / n
+        const_i = min(g[f"lo{i}"] for g in present) == max(g[f"hi{i}"] for g in present)
+        const_j = min(g[f"lo{j}"] for g in present) == max(g[f"hi{j}"] for g in present)
+        cov = 0.0 if (const_i or const_j) else cxy / (n - 1)
+        corr = None if (const_i or const_j or vx <= 0 or vy <= 0) else cxy / math.sqrt(vx * vy)
+        out.append((a, b, n, cov, corr))
+    return out
+
+
+def cov_corr_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """``column, covariance, correlation`` of each column with ``target`` (see :func:`pair_moments`)."""
+    cols = list(dict.fromkeys([target, *columns]))
+    rows = pair_moments(df, cols, [(target, c) for c in columns])
+    return df.sparkSession.createDataFrame(
+        [(b, cov, corr) for _, b, _, cov, corr in rows], "column string, covariance double, correlation double"
+    )
 
 
 def correlation_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """``column, correlation`` with ``target`` for each column, one pass."""
+    """``column, correlation`` with ``target`` for each column."""
     return cov_corr_with_target(df, target, columns).select("column", "correlation")
 
 
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], flag_above: float = 0.75) -> DataFrame:
-    """Every unordered pair (col_a before col_b in ``columns``): correlation and a flag.
-
-    All pairs share one pass: each row is unpivoted into one (pair, a, b) row
-    per pair and the pairs are aggregated by key with map-side combining.
-    """
+    """Every unordered pair (col_a before col_b in ``columns``): correlation and a
+    flag when its size exceeds ``flag_above`` (see :func:`pair_moments`)."""
     cols = list(columns)
-    pairs = [(f"{a}\u0001{b}", a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    long = _pairs_long(df, pairs)
-    _, corr = pair_stats("_y", "_x")
-    agg = long.groupBy("_k").agg(corr.alias("correlation"))
-    return agg.select(
-        F.split_part("_k", F.lit("\u0001"), F.lit(1)).alias("col_a"),
-        F.split_part("_k", F.lit("\u0001"), F.lit(2)).alias("col_b"),
-        "correlation",
-        F.coalesce(F.abs("correlation") > flag_above, F.lit(False)).alias("flagged"),
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    rows = pair_moments(df, cols, pairs)
+    return df.sparkSession.createDataFrame(
+        [(a, b, corr, corr is not None and abs(corr) > flag_above) for a, b, _, _, corr in rows],
+        "col_a string, col_b string, correlation double, flagged boolean",
     )
 
 
