@@ -195,7 +195,6 @@ class TablePreparer:
         for c in numeric:
             m = stats_of[c]["mean"]
             means[c] = None if m is None else (int(m) if isinstance(types[c], INTEGRAL_TYPES) else float(m))
-        per_col = stats_of
 
         # Fill value of each text column, then its categories by frequency after filling.
         fills: dict[str, str | None] = {c: None for c in text}
@@ -209,7 +208,7 @@ class TablePreparer:
                 F.create_map(*[x for c in text for x in (F.lit(c), F.lit(fills[c]))]), kind
             )
             nulls_of = F.element_at(
-                F.create_map(*[x for c in text for x in (F.lit(c), F.lit(int(per_col[c]["nulls"])))]), kind
+                F.create_map(*[x for c in text for x in (F.lit(c), F.lit(int(stats_of[c]["nulls"])))]), kind
             )
             filled = present.withColumn("n", F.col("n") + F.when(v == fill_of, nulls_of).otherwise(0))
             by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in text}
