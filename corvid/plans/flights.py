@@ -69,7 +69,8 @@ def export_monthly_summary(spark: SparkSession, flights: DataFrame, out_dir: str
     """Write the monthly summary as JSON lines, one folder per Year (failing if
     ``out_dir`` exists), and return the rows read back from it."""
     summary = monthly_delay_summary(flights)
-    write_json_partitioned(summary, out_dir, ["Year"], mode="errorifexists")
+    # The summary has one row per month, so one file per Year folder is cheap.
+    write_json_partitioned(summary, out_dir, ["Year"], mode="errorifexists", cluster=True)
     back = spark.read.schema(
         "avg_arr_delay double, avg_dep_delay double, sum_distance bigint, Month int, Year int"
     ).json(out_dir)
