@@ -116,3 +116,12 @@ class CategoryImputer:
         values = {c: None for c in self.columns}
         values.update({r["column"]: r["fill"] for r in winners})
         return CategoryImputerModel(values)
+
+
+def null_tokens(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = ("NA", "NULL", "None")) -> DataFrame:
+    """Turn text values that equal one of ``tokens`` exactly into NULL (other text is kept)."""
+    cols = set(columns)
+    return df.select(*[
+        F.when(~F.col(c).isin(list(tokens)), F.col(c)).alias(c) if c in cols else F.col(c)
+        for c in df.columns
+    ])

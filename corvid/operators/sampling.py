@@ -30,3 +30,9 @@ def key_split(df: DataFrame, key: str, seed: int, test_fraction: float, name: st
     return df.withColumn(
         name, F.when(key_uniform(F.col(key), seed) < test_fraction, "test").otherwise("train")
     )
+
+
+def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+    """Keep the rows whose key hashes below ``fraction``: repeatable under any
+    partitioning, and all rows of a key are kept or dropped together."""
+    return df.where(key_uniform(F.col(key), seed) < fraction)

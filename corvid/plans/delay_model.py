@@ -61,6 +61,8 @@ def run_delay_model_job(
     reg_param: float = 0.3,
     elastic_net_param: float = 0.8,
     cache_input: bool = False,
+    drop_unlabelled: bool = False,
+    fit_on_training_rows: bool = False,
 ) -> DelayJobResult:
     """Cast, summarize, prepare, split, fit and evaluate the arrival-delay model.
 
@@ -68,7 +70,10 @@ def run_delay_model_job(
     ``output_dir/monthly_summary`` (failing if it exists) and the 30-bin
     histogram and the covariance/correlation report as Parquet beside it.
     The split is by a hash of flight_id, so it is repeatable under any
-    partitioning. Statistics are fitted on all rows, the target included.
+    partitioning. By default the preparation statistics are fitted on all rows
+    and rows without an arrival delay get the imputed mean as their label;
+    ``drop_unlabelled`` removes those rows before preparation, and
+    ``fit_on_training_rows`` fits the preparation on the training rows only.
     """
     from corvid.functions.casts import cast_columns
 
@@ -92,9 +97,11 @@ def run_delay_model_job(
         )
         cov_corr.write.mode("errorifexists").parquet(f"{output_dir}/target_cov_corr")
 
-        prepared = flight_preparer().fit(typed)
-        features = prepared.transform(typed).select("flight_id", TARGET, "features")
-        split = features.withColumn("_test", key_uniform(F.col("flight_id"), seed) < test_fraction)
+        modelled = typed.where(F.col(TARGET).isNotNull()) if drop_unlabelled else typed
+        is_test = key_uniform(F.col("flight_id"), seed) < test_fraction
+        prepared = flight_preparer().fit(modelled.where(~is_test) if fit_on_training_rows else modelled)
+        features = prepared.transform(modelled).select("flight_id", TARGET, "features")
+        split = features.withColumn("_test", is_test)
         split = split.persist(StorageLevel.MEMORY_AND_DISK)
         train = split.where(~F.col("_test"))
         test = split.where(F.col("_test"))

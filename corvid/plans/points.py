@@ -74,12 +74,19 @@ def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.assign(df).select("point_id", "cluster")
 
 
-def cluster_test_assign(spark: SparkSession, tables_dir: str, seed: int = 7, test_fraction: float = 0.3) -> DataFrame:
+def cluster_test_assign(
+    spark: SparkSession, tables_dir: str, seed: int = 7, test_fraction: float = 0.3, cluster_normalized: bool = False
+) -> DataFrame:
     """Fit two clusters on about 70% of the points (split by point_id) and label
-    the rest, with their L1-normalized features."""
-    df = with_features(points(spark, tables_dir))
+    the rest, with their L1-normalized features.
+
+    Clusters are fitted on the raw coordinates; ``cluster_normalized`` fits and
+    assigns on the normalized vectors instead.
+    """
+    df = l1_normalizer().transform(with_features(points(spark, tables_dir)))
     u = key_uniform(F.col("point_id"), seed)
     train, test = df.where(u >= test_fraction), df.where(u < test_fraction)
-    clustering = models.fit_kmeans(train, 2, seed)
-    scored = l1_normalizer().transform(clustering.assign(test))
+    features = "norm_features" if cluster_normalized else "features"
+    clustering = models.fit_kmeans(train, 2, seed, features=features)
+    scored = clustering.assign(test)
     return scored.select("point_id", "cluster", as_array("norm_features").alias("norm_features"))

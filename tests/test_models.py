@@ -147,3 +147,21 @@ def test_delay_job_reports_input_rows_and_side_outputs(spark, sf0001, tmp_path):
     assert result.cov_corr.count() == 14
     assert spark.read.json(result.summary_dir).count() > 0
     assert {r.column for r in result.correlation_report.collect()} >= {"DepDelay"}
+
+
+def test_delay_job_options(spark, sf0001, tmp_path):
+    from corvid.plans.flights import cast_flights, raw_flights
+
+    flights = raw_flights(spark, sf0001)
+    labelled = cast_flights(flights).where(F.col("ArrDelay").isNotNull()).count()
+    res = delay_model.run_delay_model_job(
+        spark, flights, str(tmp_path / "j"), drop_unlabelled=True, fit_on_training_rows=True
+    )
+    m = res.metrics.first()
+    assert m.n_train + m.n_test == labelled
+    assert math.isclose(m.mse, m.rmse ** 2, rel_tol=1e-9)
+
+
+def test_cluster_on_normalized_vectors(spark, sf001):
+    rows = points.cluster_test_assign(spark, sf001, cluster_normalized=True).collect()
+    assert rows and {r.cluster for r in rows} <= {0, 1}

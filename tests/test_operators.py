@@ -213,3 +213,29 @@ def test_table_preparer_constant_and_sparse_columns(spark):
     assert prepared.dropped_sparse == ["t", "half"] or set(prepared.dropped_sparse) == {"t", "half"}
     assert prepared.kept == ["id", "y"]
     assert prepared.width == 0
+
+
+def test_null_tokens_and_key_sampling(spark):
+    from corvid.operators.cleaning import null_tokens
+    from corvid.operators.sampling import sample_by_key
+
+    df = spark.createDataFrame([("NA", "BNA"), ("None", "x"), (None, "NULL")], "a string, b string")
+    got = [tuple(r) for r in null_tokens(df, ["a", "b"]).collect()]
+    assert got == [(None, "BNA"), (None, "x"), (None, None)]
+    ids = spark.range(20000).withColumn("k", F.col("id") % 500)
+    kept = sample_by_key(ids, "k", 0.2, seed=3)
+    keys = {r.k for r in kept.select("k").distinct().collect()}
+    assert kept.count() == 40 * len(keys) and 50 < len(keys) < 150
+    assert sorted(r.id for r in sample_by_key(ids.repartition(9), "k", 0.2, seed=3).collect()) == sorted(r.id for r in kept.collect())
+
+
+def test_whitespace_parsing_mode(spark):
+    from corvid.plans.pagecounts import parse_lines
+
+    # Made-up dump lines: doubled space, trailing tab, extra field, short line.
+    lines = ["en A 1 2", "en  B 3 4", "en C 5 6 \t", "de D 7 8 9", "fr E 1"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
+    exact = [r.title for r in parse_lines(df, keep=("line_id",)).orderBy("line_id").collect()]
+    loose = [r.title for r in parse_lines(df, keep=("line_id",), split="whitespace").orderBy("line_id").collect()]
+    assert exact == ["A"]
+    assert loose == ["A", "B", "C", "D"]
