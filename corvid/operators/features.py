@@ -122,10 +122,17 @@ class FeatureEncoder:
     encoder and assembler take their sizes from the indexer, not from the data.
     """
 
-    def __init__(self, numeric: Sequence[str], categories: Sequence[str], output: str = "features"):
+    def __init__(
+        self, numeric: Sequence[str], categories: Sequence[str], output: str = "features", handle_unseen: str = "error"
+    ):
+        """``handle_unseen='keep'`` maps categories not seen when fitting to an
+        extra last index (encoded as all zeros) instead of failing."""
+        if handle_unseen not in ("error", "keep"):
+            raise ValueError(handle_unseen)
         self.numeric = list(numeric)
         self.categories = list(categories)
         self.output = output
+        self.handle_unseen = handle_unseen
 
     def fit(self, df: DataFrame, labels: Sequence[Sequence[str]] | None = None) -> FeatureEncoderModel:
         """Fit on ``df``; with ``labels`` (one list per category column, most
@@ -134,15 +141,18 @@ class FeatureEncoder:
         sizes: list[int] = []
         if self.categories:
             if labels is None:
-                indexer = string_indexer(self.categories).fit(df)
+                indexer = string_indexer(self.categories).setHandleInvalid(self.handle_unseen).fit(df)
             else:
                 # One model per column: label arrays of different lengths stay exact.
                 indexer = [
-                    StringIndexerModel.from_labels(list(x), inputCol=c, outputCol=f"{c}_index", handleInvalid="error")
+                    StringIndexerModel.from_labels(
+                        list(x), inputCol=c, outputCol=f"{c}_index", handleInvalid=self.handle_unseen
+                    )
                     for c, x in zip(self.categories, labels)
                 ]
             models_ = indexer if isinstance(indexer, list) else [indexer]
-            sizes = [len(x) for m in models_ for x in m.labelsArray]
+            extra = 1 if self.handle_unseen == "keep" else 0
+            sizes = [len(x) + extra for m in models_ for x in m.labelsArray]
             index_cols = [f"{c}_index" for c in self.categories]
             empty = df.limit(0)
             for model in models_:

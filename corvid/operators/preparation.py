@@ -105,6 +105,7 @@ class TablePreparer:
         category_strategy: str = "rarest",
         missing_match: str = "contains",
         select_before_encode: bool = False,
+        handle_unseen: str = "error",
     ):
         self.target = target
         self.keys = list(keys)
@@ -114,6 +115,7 @@ class TablePreparer:
         self.category_strategy = category_strategy
         self.missing_match = missing_match
         self.select_before_encode = select_before_encode
+        self.handle_unseen = handle_unseen
 
     def fit(self, df: DataFrame) -> PreparedTable:
         base = df.drop(*self.drop)
@@ -227,7 +229,9 @@ class TablePreparer:
                 correlations.append((r["column"], cval, cval is not None and abs(cval) < self.corr_threshold))
             low = {c for c, _, d in correlations if d}
             features = [c for c in features if c not in low]
-        encoder = FeatureEncoder(features, text).fit(table, labels=labels if text else None)
+        encoder = FeatureEncoder(features, text, handle_unseen=self.handle_unseen).fit(
+            table, labels=labels if text else None
+        )
         return PreparedTable(
             keys=self.keys,
             target=self.target,

@@ -99,7 +99,8 @@ def run_delay_model_job(
 
         modelled = typed.where(F.col(TARGET).isNotNull()) if drop_unlabelled else typed
         is_test = key_uniform(F.col("flight_id"), seed) < test_fraction
-        prepared = flight_preparer().fit(modelled.where(~is_test) if fit_on_training_rows else modelled)
+        preparer = flight_preparer("keep" if fit_on_training_rows else "error")
+        prepared = preparer.fit(modelled.where(~is_test) if fit_on_training_rows else modelled)
         features = prepared.transform(modelled).select("flight_id", TARGET, "features")
         split = features.withColumn("_test", is_test)
         split = split.persist(StorageLevel.MEMORY_AND_DISK)

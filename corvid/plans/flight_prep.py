@@ -60,8 +60,12 @@ def drop_uncorrelated(spark: SparkSession, tables_dir: str, threshold: float = 0
     )
 
 
-def flight_preparer() -> TablePreparer:
-    """The preparation used by the delay model: drop list, 20% missing rule, rarest fill."""
+def flight_preparer(handle_unseen: str = "error") -> TablePreparer:
+    """The preparation used by the delay model: drop list, 20% missing rule, rarest fill.
+
+    ``handle_unseen='keep'`` lets rows with categories not seen when fitting be
+    encoded (as all zeros), for a preparation fitted on a subset of the rows.
+    """
     return TablePreparer(
         target=TARGET,
         keys=FLIGHT_KEYS,
@@ -69,6 +73,7 @@ def flight_preparer() -> TablePreparer:
         missing_threshold=0.2,
         corr_threshold=0.05,
         category_strategy="rarest",
+        handle_unseen=handle_unseen,
     )
 
 
