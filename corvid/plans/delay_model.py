@@ -13,6 +13,7 @@ from corvid.functions.hashing import key_uniform
 from corvid.operators import models, profile, stats
 from corvid.operators.cleaning import numeric_columns
 from corvid.operators.features import assemble, category_index_table, one_hot_index_table
+from corvid.operators.preparation import PreparedTable
 from corvid.operators.sampling import sample_about
 from corvid.plans.flight_prep import flight_preparer
 from corvid.plans.flights import (
@@ -48,7 +49,13 @@ class DelayJobResult:
     summary_dir: str
     histogram: DataFrame
     cov_corr: DataFrame
-    correlation_report: DataFrame
+    prepared: PreparedTable
+    typed: DataFrame
+
+    def correlation_report(self) -> DataFrame:
+        """Correlation of each numeric feature with the target on the cleaned
+        rows, with the 0.05 filter's decision (reported, not applied)."""
+        return self.prepared.correlation_report(self.typed)
 
 
 def run_delay_model_job(
@@ -131,7 +138,8 @@ def run_delay_model_job(
             summary_dir=summary_dir,
             histogram=spark.read.parquet(f"{output_dir}/arr_delay_histogram"),
             cov_corr=spark.read.parquet(f"{output_dir}/target_cov_corr"),
-            correlation_report=prepared.correlation_report(typed),
+            prepared=prepared,
+            typed=typed,
         )
     finally:
         if cache_input:

@@ -146,7 +146,7 @@ def test_delay_job_reports_input_rows_and_side_outputs(spark, sf0001, tmp_path):
     assert result.histogram.count() == 30
     assert result.cov_corr.count() == 14
     assert spark.read.json(result.summary_dir).count() > 0
-    assert {r.column for r in result.correlation_report.collect()} >= {"DepDelay"}
+    assert {r.column for r in result.correlation_report().collect()} >= {"DepDelay"}
 
 
 def test_delay_job_options(spark, sf0001, tmp_path):
