@@ -91,7 +91,10 @@ def run_delay_model_job(
     # The input row count is observed while the monthly summary is computed,
     # so reporting it costs no extra pass.
     seen = Observation("delay_job_input")
-    typed = cast_columns(flights, DELAY_JOB_CASTS).observe(seen, F.count(F.lit(1)).alias("rows"))
+    # Only the columns some step reads: the drop list goes, except the numeric
+    # columns that the covariance report still covers.
+    used = [c for c in flights.columns if c not in FLIGHT_DROP_LIST or c in FLIGHT_NUMERIC_COLUMNS]
+    typed = cast_columns(flights.select(*used), DELAY_JOB_CASTS).observe(seen, F.count(F.lit(1)).alias("rows"))
     if cache_input:
         typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
