@@ -128,3 +128,12 @@ def test_scan_csv_modes(spark, sf001):
 def test_text_repartition_export_two_files(spark, sf001):
     back = pagecounts.text_repartition_export(spark, sf001)
     assert len(back.inputFiles()) == 2
+
+
+def test_delay_job_from_bzip2_files(spark, tmp_path, sf0001):
+    raw = flights.raw_flights(spark, sf0001)
+    files = str(tmp_path / "delivered")
+    write_csv(raw, files, compression="bzip2")
+    result = delay_model.delay_model_job_from_files(spark, files, str(tmp_path / "out"))
+    m = result.metrics.first()
+    assert result.input_rows == raw.count() == m.n_train + m.n_test

@@ -74,3 +74,17 @@ def test_monthly_summary_stream_matches_batch(spark, tmp_path, sf0001):
         assert x[:2] == y[:2] and x[4] == y[4]
         for u, v in zip(x[2:4], y[2:4]):
             assert (u is None and v is None) or abs(u - v) < 1e-9
+
+
+def test_monthly_summary_stream_reads_csv_deliveries(spark, tmp_path, sf0001):
+    from corvid.sources.sinks import write_csv
+
+    flights = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{sf0001}/flights.parquet")
+    files = sorted(r[0] for r in flights.select("source_file").distinct().collect())
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    for k, chunk in enumerate([files[: len(files) // 2], files[len(files) // 2:]]):
+        write_csv(flights.where(F.col("source_file").isin(chunk)), f"{src}/c{k}", single_file=True)
+        got = monthly_summary_stream(spark, src + "/*", table, ckpt, fmt="csv")
+    want = monthly_delay_summary(cast_flights(flights))
+    a, b = _rows(got, 2), _rows(want, 2)
+    assert [x[:2] + (x[4],) for x in a] == [y[:2] + (y[4],) for y in b]
