@@ -85,14 +85,6 @@ def sparse_columns(
     )
 
 
-def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``column, nulls, rows`` (true NULLs only), in one pass."""
-    cols = list(columns or df.columns)
-    aggs = [F.struct(F.count_if(F.col(c).isNull()).alias("nulls")).alias(c) for c in cols]
-    one = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    return _per_column(one, cols, ["rows"]).select("column", "nulls", "rows")
-
-
 def null_triage(
     df: DataFrame, drop_share: float = 0.5, warn_share: float = 0.3, columns: Sequence[str] | None = None
 ) -> DataFrame:

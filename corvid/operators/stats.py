@@ -66,24 +66,6 @@ def histogram_sparse(values: DataFrame, column: str, n_bins: int) -> DataFrame:
     ).orderBy("bin")
 
 
-def pair_stats(y: Column | str, x: Column | str) -> tuple[Column, Column]:
-    """(sample covariance, Pearson correlation) over rows where both are non-NULL.
-
-    Correlation is NULL when either side has zero variance or there are fewer
-    than two pairs; covariance is NULL with fewer than two pairs.
-    """
-    yc = F.col(y) if isinstance(y, str) else y
-    xc = F.col(x) if isinstance(x, str) else x
-    n = F.regr_count(yc, xc)
-    sxy = F.regr_sxy(yc, xc)
-    sxx = F.regr_sxx(yc, xc)
-    syy = F.regr_syy(yc, xc)
-    cov = F.when(n >= 2, sxy / (n - 1))
-    denom = F.sqrt(sxx * syy)
-    corr = F.when((n >= 2) & (denom > 0), sxy / denom)
-    return cov, corr
-
-
 def pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]) -> list[tuple]:
     """Sample covariance and Pearson correlation of column pairs over the rows
     where both values are non-NULL, for many pairs in two passes.
