@@ -463,3 +463,11 @@ SELECT * FROM (
         WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND ArrDelay IS NOT NULL GROUP BY Origin, Dest) r) t
 WHERE rank <= 5
 """
+
+PAIRWISE_CORR_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, r AS correlation, coalesce(abs(r) > 0.75, false) AS flagged FROM (
+       SELECT CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) * regr_syy({a}, {b}) > 0
+              THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS r
+       FROM ({CAST_FLIGHTS_SQL}) f) t"""
+    for i, a in enumerate(FLIGHT_NUMERIC_COLUMNS) for b in FLIGHT_NUMERIC_COLUMNS[i + 1:]
+)
