@@ -95,3 +95,8 @@ LINE_WORD_COUNTERS_SQL = """
 SELECT count(*) AS lines, count(*) FILTER (WHERE n > 0) AS lines_with_word, CAST(coalesce(sum(n), 0) AS BIGINT) AS occurrences
 FROM (SELECT len(list_filter(string_split(value, ' '), lambda t: t = 'to')) AS n FROM book_lines) x
 """
+
+SPLIT_TOKENS_SQL = r"""
+SELECT line_id, string_split(value, ' ') AS space_tokens, regexp_extract_all(value, '\S+') AS word_tokens
+FROM book_lines
+"""

@@ -281,3 +281,17 @@ s AS (SELECT covar_pop(x, y) AS c, stddev_pop(x) AS sx, stddev_pop(y) AS sy, avg
 k AS (SELECT sign(c) * greatest(abs(c) / sx - 0.3 * 0.8, 0.0) / (sx * (1 + 0.3 * (1 - 0.8) / sy)) AS coefficient, mx, my, n FROM s)
 SELECT coefficient, my - coefficient * mx AS intercept, n FROM k
 """
+
+STRING_INDEX_SQL = """
+SELECT UniqueCarrier, frequency,
+       CAST(row_number() OVER (ORDER BY frequency DESC, UniqueCarrier) - 1 AS INTEGER) AS "index"
+FROM (SELECT UniqueCarrier, count(*) AS frequency FROM flights GROUP BY UniqueCarrier) c
+"""
+
+ONE_HOT_SQL = f"""
+WITH i AS ({STRING_INDEX_SQL}), k AS (SELECT count(*) AS n FROM i)
+SELECT UniqueCarrier, "index",
+       list_transform(range(CAST((SELECT n FROM k) - 1 AS BIGINT)),
+                      lambda j: CASE WHEN j = "index" THEN 1.0 ELSE 0.0 END) AS encoded
+FROM i
+"""

@@ -90,3 +90,13 @@ def cluster_test_assign(
     clustering = models.fit_kmeans(train, 2, seed, features=features)
     scored = clustering.assign(test)
     return scored.select("point_id", "cluster", as_array("norm_features").alias("norm_features"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+ASSEMBLE_VECTOR_SQL = "SELECT point_id, [x1, x2] AS features FROM points"
+
+NORMALIZE_L1_SQL = """
+SELECT point_id, CASE WHEN abs(x1) + abs(x2) = 0 THEN [x1, x2]
+                      ELSE [x1 / (abs(x1) + abs(x2)), x2 / (abs(x1) + abs(x2))] END AS norm_features
+FROM points
+"""
