@@ -43,3 +43,29 @@ END_OF_DATA = dt.date(2009, 1, 1)
 def days_before_end_of_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each date to the first day after the data's span (2009-01-01)."""
     return days_since(spark, tables_dir, END_OF_DATA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+PARSE_TIMESTAMP_SQL = r"""
+SELECT text_id,
+       CASE WHEN regexp_full_match(iso_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\.\d{3}')
+            THEN try_strptime(replace(iso_text, 'T', ' '), '%Y-%m-%d %H:%M:%S.%g') END AS ts
+FROM time_texts
+"""
+
+PARSE_TIMESTAMP_PATTERN_SQL = r"""
+SELECT text_id,
+       CASE WHEN regexp_full_match(day_first_text, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\.\d{3}')
+            THEN try_strptime(day_first_text, '%d-%m-%Y %H:%M:%S.%g') END AS ts
+FROM time_texts
+"""
+
+DAYS_BEFORE_END_OF_DATA_SQL = r"""
+SELECT text_id, d AS "date", DATE '2009-01-01' AS as_of, CAST(date_diff('day', d, DATE '2009-01-01') AS INTEGER) AS days
+FROM (SELECT text_id,
+             CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}')
+                  THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS d
+      FROM time_texts) t
+"""
