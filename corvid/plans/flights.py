@@ -471,3 +471,10 @@ PAIRWISE_CORR_SQL = " UNION ALL ".join(
        FROM ({CAST_FLIGHTS_SQL}) f) t"""
     for i, a in enumerate(FLIGHT_NUMERIC_COLUMNS) for b in FLIGHT_NUMERIC_COLUMNS[i + 1:]
 )
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT flight_id, source_file,
+       CASE WHEN CAST(('0x' || substr(md5('8:' || CAST(flight_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.3
+            THEN 'test' ELSE 'train' END AS split
+FROM flights
+"""

@@ -100,3 +100,30 @@ SELECT point_id, CASE WHEN abs(x1) + abs(x2) = 0 THEN [x1, x2]
                       ELSE [x1 / (abs(x1) + abs(x2)), x2 / (abs(x1) + abs(x2))] END AS norm_features
 FROM points
 """
+
+# Ordinary least squares of y on x1 and x2 from population covariances (2 x 2 normal equations).
+_OLS = """
+WITH s AS (SELECT avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my,
+                  var_pop(x1) AS v1, var_pop(x2) AS v2, covar_pop(x1, x2) AS c12,
+                  covar_pop(x1, y) AS c1y, covar_pop(x2, y) AS c2y FROM points),
+b AS (SELECT (v2 * c1y - c12 * c2y) / (v1 * v2 - c12 * c12) AS b1,
+             (v1 * c2y - c12 * c1y) / (v1 * v2 - c12 * c12) AS b2, m1, m2, my FROM s),
+fit AS (SELECT b1, b2, my - b1 * m1 - b2 * m2 AS b0 FROM b),
+scored AS (SELECT p.point_id, p.y, fit.b0 + fit.b1 * p.x1 + fit.b2 * p.x2 AS prediction FROM points p, fit)
+"""
+
+LINREG_POINTS_FIT_SQL = _OLS + """
+SELECT b1 AS coef_x1, b2 AS coef_x2, b0 AS intercept,
+       (SELECT sqrt(avg((y - prediction) * (y - prediction))) FROM scored) AS train_rmse,
+       1 - (SELECT sum((y - prediction) * (y - prediction)) FROM scored) / (SELECT var_pop(y) * count(*) FROM points) AS train_r2
+FROM fit
+"""
+
+LINREG_RESIDUALS_SQL = _OLS + "SELECT point_id, prediction, y - prediction AS residual FROM scored"
+
+REGRESSION_METRICS_SQL = _OLS + """
+SELECT sqrt(avg((y - prediction) * (y - prediction))) AS rmse, avg((y - prediction) * (y - prediction)) AS mse,
+       avg(abs(y - prediction)) AS mae,
+       1 - sum((y - prediction) * (y - prediction)) / (SELECT var_pop(y) * count(*) FROM points) AS r2
+FROM scored
+"""
