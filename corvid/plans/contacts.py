@@ -240,3 +240,10 @@ DISTINCT_COUNTS_SQL = " UNION ALL ".join(
 
 # A round trip through a file or database returns the people unchanged.
 PEOPLE_ROUND_TRIP_SQL = "SELECT id, name, surname, age, country, local_phone, phone_code FROM people"
+
+# Spark's upper case follows full Unicode case mapping ('ß' becomes 'SS'); DuckDB maps 'ß' to 'ẞ'.
+CONTACTS_NORMALIZE_SQL = r"""
+SELECT id, replace(upper(name), 'ẞ', 'SS') AS name, replace(upper(surname), 'ẞ', 'SS') AS surname, age, country,
+       concat_ws('', regexp_extract(phone_code, '[0-9]+'), regexp_replace(local_phone, '\s+', '', 'g')) AS phone_number
+FROM people
+"""

@@ -478,3 +478,13 @@ SELECT flight_id, source_file,
             THEN 'test' ELSE 'train' END AS split
 FROM flights
 """
+
+SELECT_BY_TYPE_SQL = """
+SELECT column_name AS "column",
+       CASE WHEN column_name IN ('flight_id', 'source_file') THEN 'key'
+            WHEN column_name IN ('DepTime', 'CRSElapsedTime', 'ArrDelay', 'DepDelay', 'Distance') THEN 'numeric'
+            WHEN data_type IN ('INTEGER', 'BIGINT', 'DOUBLE', 'SMALLINT', 'TINYINT', 'FLOAT') THEN 'numeric'
+            ELSE 'category' END AS role,
+       CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns WHERE table_name = 'flights'
+"""
