@@ -21,7 +21,7 @@ from corvid.plans.pagecounts import parse_lines
 from corvid.sources.flights import FLIGHT_SCHEMA
 from corvid.sources.readers import CSV_READ_OPTIONS
 from corvid.sources.tables import SCHEMAS
-from corvid.streaming.changelog import changelog_writer, read_changelog_table
+from corvid.streaming.changelog import changelog_writer, compact_changelog, read_changelog_table
 
 
 def _file_stream(
@@ -73,6 +73,7 @@ def monthly_summary_stream(
         F.sum(F.col("Distance").cast("bigint")).alias("sum_distance"),
     )
     _run(summary, table_dir, checkpoint_dir, "monthly_summary")
+    compact_changelog(spark, table_dir, ["Year", "Month"])
     table = read_changelog_table(spark, table_dir, ["Year", "Month"])
     return table.select(
         "Year",
@@ -118,7 +119,9 @@ def hourly_page_stream(
         )
     )
     _run(hourly, table_dir, checkpoint_dir, "hourly_pages")
-    return read_changelog_table(spark, table_dir, ["_event", "dump_hour", "project"]).drop("_event")
+    keys = ["_event", "dump_hour", "project"]
+    compact_changelog(spark, table_dir, keys)
+    return read_changelog_table(spark, table_dir, keys).drop("_event")
 
 
 def word_count_stream(
@@ -132,6 +135,7 @@ def word_count_stream(
     lines = _file_stream(spark, source_dir, SCHEMAS["book_lines"], "parquet", files_per_batch)
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     _run(counts, table_dir, checkpoint_dir, "word_count")
+    compact_changelog(spark, table_dir, ["word"])
     return read_changelog_table(spark, table_dir, ["word"])
 
 

@@ -88,3 +88,20 @@ def test_monthly_summary_stream_reads_csv_deliveries(spark, tmp_path, sf0001):
     want = monthly_delay_summary(cast_flights(flights))
     a, b = _rows(got, 2), _rows(want, 2)
     assert [x[:2] + (x[4],) for x in a] == [y[:2] + (y[4],) for y in b]
+
+
+def test_changelog_snapshots_keep_the_table(spark, tmp_path):
+    from corvid.streaming.changelog import changelog_writer, compact_changelog, read_changelog_table
+
+    table = str(tmp_path / "log")
+    write = changelog_writer(table)
+    # Batches of changed rows: key k gets a new value in some batches.
+    for b in range(6):
+        write(spark.createDataFrame([(b % 3, b * 10), (9, b)], "k long, v long"), b)
+    before = sorted(tuple(r) for r in read_changelog_table(spark, table, ["k"]).collect())
+    assert compact_changelog(spark, table, ["k"], min_new_batches=3) == 5
+    write(spark.createDataFrame([(1, 999)], "k long, v long"), 6)
+    after = sorted(tuple(r) for r in read_changelog_table(spark, table, ["k"]).collect())
+    assert before == [(0, 30), (1, 40), (2, 50), (9, 5)]
+    assert after == [(0, 30), (1, 999), (2, 50), (9, 5)]
+    assert compact_changelog(spark, table, ["k"], min_new_batches=3) == 5
