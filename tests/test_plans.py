@@ -93,11 +93,11 @@ def test_parse_rebuilds_input_text(spark, sf001):
 def test_contacts_normalize(spark):
     # Made-up contact with a decomposed accent and a German sharp s.
     df = spark.createDataFrame(
-        [(1, "José", "Straße", "3", "DE", " 612 345\t678 ", "+49 (x)"), (2, "a", "b", None, None, None, None)],
+        [(1, "Jose\u0301", "Straße", "3", "DE", " 612 345\t678 ", "+49 (x)"), (2, "a", "b", None, None, None, None)],
         "id long, name string, surname string, age string, country string, local_phone string, phone_code string",
     )
     rows = {r.id: r for r in contacts.normalize_contacts(df).collect()}
-    assert rows[1].name == "JOSÉ" and rows[1].surname == "STRASSE" and rows[1].phone_number == "49612345678"
+    assert rows[1].name == "JOSE\u0301" and rows[1].surname == "STRASSE" and rows[1].phone_number == "49612345678"
     assert rows[2].phone_number == ""
 
 
