@@ -239,3 +239,17 @@ def test_whitespace_parsing_mode(spark):
     loose = [r.title for r in parse_lines(df, keep=("line_id",), split="whitespace").orderBy("line_id").collect()]
     assert exact == ["A"]
     assert loose == ["A", "B", "C", "D"]
+
+
+def test_union_by_name_and_duplicate_lookup_keys(spark):
+    from corvid.operators.sets import union_all
+
+    a = spark.createDataFrame([(1, "x")], "id long, v string")
+    b = spark.createDataFrame([("y", 2, 3.0)], "v string, id long, extra double")
+    rows = sorted((r.id, r.v, r.extra) for r in union_all([a, b], by_name=True).collect())
+    assert rows == [(1, "x", None), (2, "y", 3.0)]
+    people = spark.createDataFrame([(1, "AB"), (2, "AB")], "id long, country string")
+    # A lookup that repeats a key still yields one row per person, with the smallest value.
+    codes = spark.createDataFrame([("AB", "+9"), ("AB", "+1")], "country string, prefix string")
+    out = sorted((r.id, r.prefix) for r in lookup_join(people, codes, "country", "prefix").collect())
+    assert out == [(1, "+1"), (2, "+1")]
