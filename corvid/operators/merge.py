@@ -50,16 +50,35 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
 
 
+def changed_rows(current: DataFrame, delivered: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Delivered rows that would change ``current``: a new key, or a greater order value.
+
+    Only the key and order columns of the current table are read, so checking a
+    small delivery against a large table costs a scan of two columns.
+    """
+    cur = current.select(F.col(key), F.col(order_col).alias("_current_order"))
+    joined = delivered.join(cur, on=key, how="left")
+    return joined.where(
+        F.col("_current_order").isNull() | (F.col(order_col) > F.col("_current_order"))
+    ).drop("_current_order")
+
+
 def upsert(spark: SparkSession, table_dir: str, delivered: DataFrame, key: str, order_col: str) -> DataFrame:
     """Merge ``delivered`` into the table stored under ``table_dir`` and return the new table.
 
-    Each merge writes a new version folder (``v=<n>``) next to the old one, so a
-    failed merge leaves the previous version readable, and a reader never sees a
-    half-written table. Re-merging rows that are already in the table changes nothing.
+    Each merge that changes something writes a new version folder (``v=<n>``)
+    next to the old one, so a failed merge leaves the previous version readable,
+    and a reader never sees a half-written table. A delivery that changes
+    nothing (for example one that was already merged) writes nothing and
+    returns the current version.
     """
     current = read_current(spark, table_dir)
     versions = _versions(spark, table_dir)
+    columns = current.columns if current is not None else delivered.columns
+    delivered = delivered.select(*columns)
+    if current is not None and changed_rows(current, delivered, key, order_col).limit(1).count() == 0:
+        return current
     nxt = (versions[-1] + 1) if versions else 0
-    merged = merge_latest(current, delivered.select(*(current.columns if current is not None else delivered.columns)), key, order_col)
+    merged = merge_latest(current, delivered, key, order_col)
     merged.write.mode("errorifexists").parquet(f"{table_dir}/v={nxt}")
     return spark.read.parquet(f"{table_dir}/v={nxt}")

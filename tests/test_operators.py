@@ -136,8 +136,10 @@ def test_latest_per_key_laws(spark, tmp_path):
     for f in ["f1", "f2", "f3"]:
         merge.upsert(spark, table, df.where(F.col("file") == f), "k", "file")
     assert sorted(tuple(r) for r in merge.read_current(spark, table).collect()) == all_at_once
+    versions = merge._versions(spark, table)
     again = merge.upsert(spark, table, df.where(F.col("file") == "f2"), "k", "file")
     assert sorted(tuple(r) for r in again.collect()) == all_at_once
+    assert merge._versions(spark, table) == versions  # nothing new was written
 
 
 def test_word_count_brute_force(spark):
