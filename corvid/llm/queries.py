@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import packing, sharding, token_files
+from corvid.llm import language, packing, sharding, simhash, token_files
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
 from corvid.session import new_work_dir
@@ -70,3 +70,31 @@ def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) ->
     )
     placed = sharding.assign_shards(stored(rows, "shard-keys"), "doc_id", shards)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents: three-word shingles, up to two differing bits.
+
+    One row per document: doc_id, fingerprint (16 hexadecimal digits) and component_id.
+    """
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, from 0: CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents outside fold 0 of 5.
+
+    One row per document: doc_id, held_out, lang_pred, score and the languages the text mixes.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify(docs, language_model(spark, tables_dir))
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> language.LanguageModel:
+    return language.fit(read_table(spark, tables_dir, "documents").where(fold(5) != 0))
