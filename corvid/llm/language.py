@@ -38,7 +38,8 @@ def _trigram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return ((mixed >> np.uint64(7)) % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(sizes) - sizes
 
 
-def _letters(piece: str) -> str:
+def letters(piece: str) -> str:
+    """The lower-case letters of a piece of text; other characters between letters become one space."""
     return _NOT_LETTERS.sub(" ", piece.lower()).strip()
 
 
@@ -69,7 +70,7 @@ class LanguageModel:
         new, words = [], []
         for piece in set(pieces):
             if piece not in self._rows:
-                word = _letters(piece)
+                word = letters(piece)
                 if word:
                     new.append(piece)
                     words.append(word)
@@ -148,7 +149,7 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if words := _letters(text).split():
+                if words := letters(text).split():
                     buckets, _ = _trigram_buckets(words)
                     totals[lang] = totals.get(lang, 0) + np.bincount(buckets[:-1], minlength=BUCKETS)
         for lang, total in totals.items():

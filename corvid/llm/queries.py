@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import language, packing, sharding, simhash, token_files
+from corvid.llm import language, packing, sharding, simhash, token_files, toxicity
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
 from corvid.session import new_work_dir
@@ -98,3 +98,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model(spark: SparkSession, tables_dir: str) -> language.LanguageModel:
     return language.fit(read_table(spark, tables_dir, "documents").where(fold(5) != 0))
+
+
+#: Documents that score this high count as toxic.
+TOXIC_SCORE = 0.3
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents outside fold 2 of 4.
+
+    One row per document: doc_id, held_out, score and predicted (1 from a score of 0.3).
+    """
+    found = toxicity.score(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.fit(docs.where(fold(4) != 2).join(labels, "doc_id"))

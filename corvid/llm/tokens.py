@@ -23,6 +23,7 @@ CACHED_PIECES = 400_000
 #: Longer pieces are encoded each time, so that the table's memory stays bounded.
 CACHED_PIECE_CHARS = 64
 
+_SPACES = re.compile(r" \s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: Marks that never join a word before them in one token.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -42,6 +43,7 @@ def _byte_characters() -> dict[int, int]:
 
 
 _BYTE_CHARACTERS = _byte_characters()
+_SPACE = chr(_BYTE_CHARACTERS[0x20])
 
 
 class PieceEncoder:
@@ -50,7 +52,8 @@ class PieceEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._normalizer = self._tokenizer.normalizer
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._keeps_space = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
         self._at_start: dict[str, bytes] = {}
         self._after_space: dict[str, bytes] = {}
@@ -61,38 +64,54 @@ class PieceEncoder:
         if not text:
             return b""
         first, *rest = text.split(" ")
-        try:
-            return self._at_start[first] + b"".join(map(self._after_space.__getitem__, rest))
-        except KeyError:
-            if any(not p or p[0].isspace() for p in rest):
+        ids = [*map(self._after_space.get, rest)]
+        if None in ids:
+            if _SPACES.search(text):
                 first, *rest = _BEFORE_WORD.split(text)
-            return self._learn(self._at_start, "", [first]) + self._learn(self._after_space, " ", rest)
-
-    def _learn(self, known: dict[str, bytes], before: str, pieces: list[str]) -> bytes:
-        """Ids of pieces that each follow ``before``, adding new ones to the table ``known``."""
+                ids = [*map(self._after_space.get, rest)]
+            self._learn(self._after_space, " ", rest, ids)
+        return self._started(first) + b"".join(ids)
+
+    def _started(self, piece: str) -> bytes:
+        """Ids of a piece that no space precedes."""
+        ids = [self._at_start.get(piece)]
+        self._learn(self._at_start, "", [piece], ids)
+        return ids[0]
+
+    def _learn(self, known: dict[str, bytes], before: str, pieces: list[str], ids: list[bytes | None]) -> None:
+        """Fill the gaps in ``ids`` with those of pieces that follow ``before``, and keep them in ``known``."""
         if len(known) > CACHED_PIECES:
             known.clear()
-        out = []
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._piece(known, before, piece)
-                if 0 < len(piece) <= CACHED_PIECE_CHARS and not piece[0].isspace():
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        at = -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            piece = pieces[at]
+            ids[at] = known.get(piece) or self._piece(known, before, piece)
+            if 0 < len(piece) <= CACHED_PIECE_CHARS and not piece[0].isspace():
+                known[piece] = ids[at]
 
     def _piece(self, known: dict[str, bytes], before: str, piece: str) -> bytes:
         word = piece.rstrip(_MARKS)
-        if not word.isalpha() or max(word) >= _BEYOND_LATIN or len(word) > CACHED_PIECE_CHARS:
-            return array("I", self._tokenizer.encode(before + piece, add_special_tokens=False).ids).tobytes()
-        ids = known.get(word)
-        if ids is None:
-            text = self._normalizer.normalize_str(word) if self._normalizer else word
-            text = (before + text if self._keeps_space else text).encode().decode("latin-1")
-            ids = array("I", [t.id for t in self._model.tokenize(text.translate(_BYTE_CHARACTERS))]).tobytes()
-            known[word] = ids
-        return ids + self._learn(self._at_start, "", [piece[len(word):]]) if len(word) < len(piece) else ids
+        if word.isalpha() and len(word) <= CACHED_PIECE_CHARS and (word.isascii() or max(word) < _BEYOND_LATIN):
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = self._word(before, word)
+            return ids + self._started(piece[len(word) :]) if len(word) < len(piece) else ids
+        lines = piece.split("\n")
+        if len(lines) > 1 and piece.split() == lines:
+            # A single line break between visible characters is a token, or nothing, of its own.
+            first = [known.get(lines[0])]
+            self._learn(known, before, lines[:1], first)
+            return self._started("\n").join([first[0], *map(self._started, lines[1:])])
+        return array("I", self._tokenizer.encode(before + piece, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, before: str, word: str) -> bytes:
+        text = word.lower() if self._lowers else word
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        if before and self._keeps_space:
+            text = _SPACE + text
+        return array("I", [t.id for t in self._model.tokenize(text)]).tobytes()
 
 
 @lru_cache(maxsize=4)
