@@ -30,12 +30,25 @@ _BATCH_WORDS = 250_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
+def within_words(words: list[str], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(codes, at, starts)`` of words, each with a space on either side.
+
+    ``codes`` are their characters; ``at`` are the places where runs of
+    ``length`` characters begin that stay within a word, and ``starts`` says
+    where each word's first lies in ``at``. Every word has one run at least.
+    """
+    codes = np.frombuffer(("".join(f" {w} " for w in words) + " " * length).encode("utf-32-le", "replace"), "<u4")
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    runs = np.maximum(sizes - length + 1, 1)
+    starts = np.cumsum(runs) - runs
+    return codes.astype(np.uint64), np.arange(runs.sum()) + np.repeat(np.cumsum(sizes) - sizes - starts, runs), starts
+
+
 def _trigram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all trigrams of words (with a space on either side), and where each word's begin."""
-    codes = np.frombuffer((" " + " ".join(words) + "  ").encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    mixed = codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1] * np.uint64(0x85EBCA77) + codes[2:] * np.uint64(0xC2B2AE3D)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    return ((mixed >> np.uint64(7)) % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(sizes) - sizes
+    """Buckets of the trigrams of words, and where each word's begin."""
+    codes, at, starts = within_words(words, 3)
+    mixed = codes[at] * np.uint64(0x9E3779B1) + codes[at + 1] * np.uint64(0x85EBCA77) + codes[at + 2] * np.uint64(0xC2B2AE3D)
+    return ((mixed >> np.uint64(7)) % np.uint64(BUCKETS)).astype(np.int64), starts
 
 
 def letters(piece: str) -> str:
@@ -79,8 +92,7 @@ class LanguageModel:
         if not new:
             return
         buckets, starts = _trigram_buckets(words)
-        ends = np.append(starts[1:], len(buckets) - 1)
-        total = np.add.reduceat(self.log_probability[buckets[: ends[-1]]], starts)
+        total = np.add.reduceat(self.log_probability[buckets], starts)
         first = len(self._likelihood)
         self._rows.update(zip(new, range(first, first + len(new))))
         self._likelihood = np.concatenate([self._likelihood, total.astype(np.float32)])
@@ -151,7 +163,7 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if words := letters(text).split():
                     buckets, _ = _trigram_buckets(words)
-                    totals[lang] = totals.get(lang, 0) + np.bincount(buckets[:-1], minlength=BUCKETS)
+                    totals[lang] = totals.get(lang, 0) + np.bincount(buckets, minlength=BUCKETS)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
             columns = [pa.array([lang] * len(used)), pa.array(used), pa.array(total[used])]

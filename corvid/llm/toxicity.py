@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.llm.language import letters
+from corvid.llm.language import letters, within_words
 from corvid.llm.recurrent import GatedAttention
 
 WINDOW_WORDS = 48
@@ -47,7 +47,7 @@ class Spelling:
 
     @classmethod
     def of(cls, words: list[str]) -> "Spelling":
-        codes = np.frombuffer(("".join(f" {w} " for w in words) + "    ").encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+        codes, at, run_starts = within_words(words, 4)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
         starts = np.cumsum(sizes) - sizes
         whole = np.fromiter(map(hash_of, words), np.uint64, len(words))
@@ -57,11 +57,10 @@ class Spelling:
             prefix = (prefix ^ codes[np.minimum(starts + length, starts + sizes - 1)]) * _PRIME
             if length in _PREFIXES:
                 prefixes.append(_mix(prefix, length))
-        n = len(codes) - 4
-        runs = codes[:n]
+        runs = codes[at]
         for ahead in range(1, 4):
-            runs = runs * _PRIME + codes[ahead : n + ahead]
-        return cls(_mix(whole, 1), np.stack(prefixes, axis=1), _mix(runs, 2), starts)
+            runs = runs * _PRIME + codes[at + ahead]
+        return cls(_mix(whole, 1), np.stack(prefixes, axis=1), _mix(runs, 2), run_starts)
 
     def evidence(self, table: np.ndarray) -> np.ndarray:
         """Rows of three inputs per word, from a table of evidence by bucket."""
@@ -83,8 +82,12 @@ def hash_of(word: str) -> int:
     return (int.from_bytes(data[:8], "little") * 0x9E3779B97F4A7C15 ^ int.from_bytes(data[8:16], "little") * 0xC2B2AE3D27D4EB4F ^ sum(data[16:]) * 0x165667B19E3779F9 ^ len(data)) & 0xFFFFFFFFFFFFFFFF
 
 
-def evidence_table(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """How surely each bucket is commoner in toxic documents: its log-odds over their standard error."""
+def evidence_table(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How surely each bucket's share is larger in toxic documents: its log-odds over their standard error.
+
+    The arguments count, for either class, the documents of every word in a bucket.
+    """
+    n_toxic, n_clean = toxic.sum(), clean.sum()
     odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
     surely = odds / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
     return np.where(toxic + clean > 0, surely, 0).astype(np.float32) / 3
@@ -169,7 +172,7 @@ def fit(labelled: DataFrame, max_toxic: int = TRAINING_TOXIC, max_clean: int = T
     windows = []
     for part in range(_FOLDS):
         others = [p for p in range(_FOLDS) if p != part]
-        table = evidence_table(*(sum(counts[kind, p] for p in others) for kind in (True, False)), *((toxic[fold != part] == kind).sum() for kind in (True, False)))
+        table = evidence_table(*(sum(counts[kind, p] for p in others) for kind in (True, False)))
         evidence = spelling.evidence(table)
         for i in np.flatnonzero(fold == part):
             inputs = evidence[[row_of[p] for p in texts[i]]]
@@ -182,7 +185,7 @@ def fit(labelled: DataFrame, max_toxic: int = TRAINING_TOXIC, max_clean: int = T
         mask = np.stack([mask[:, best] for (_, mask, _), best in zip(windows, chosen)], axis=1)
         network.train(x, mask, np.array([label for _, _, label in windows], dtype=np.float32))
     total = [sum(counts[kind, p] for p in range(_FOLDS)) for kind in (True, False)]
-    return ToxicityModel(evidence_table(*total, toxic.sum(), (~toxic).sum()), network)
+    return ToxicityModel(evidence_table(*total), network)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
