@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import language, packing, sharding, simhash, token_files, toxicity
+from corvid.llm import language, packing, pages, sharding, simhash, token_files, toxicity
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
 from corvid.session import new_work_dir
@@ -118,3 +118,9 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityMod
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return toxicity.fit(docs.where(fold(4) != 2).join(labels, "doc_id"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page: page_id, url, text and n_chars."""
+    found = pages.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
