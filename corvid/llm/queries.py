@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import language, packing, pages, sharding, simhash, token_files, toxicity
+from corvid.llm import language, neighbours, packing, pages, sharding, simhash, token_files, toxicity, vector_duplicates
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
 from corvid.session import new_work_dir
@@ -124,3 +124,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page: page_id, url, text and n_chars."""
     found = pages.extract_main_text(read_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every embedding whose vec_id is divisible by 20."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every embedding to others of its label with a cosine of 0.98 or more, and their groups."""
+    return vector_duplicates.near_duplicates(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
