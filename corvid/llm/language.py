@@ -16,6 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
+
+from corvid.llm.annotate import with_text_columns
 
 UNDETERMINED = "und"
 #: Trigrams are counted in this many buckets, which bounds the model at any corpus size.
@@ -26,7 +29,6 @@ TRAINING_DOCUMENTS = 20_000
 SMALLEST_SHARE = 0.03
 _ITERATIONS = 6
 _CACHED_WORDS = 400_000
-_BATCH_WORDS = 250_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -178,7 +180,7 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, languages`` of every whole text.
+    """``docs`` with ``lang_pred``, ``score`` and ``languages`` of every whole text.
 
     lang_pred is the language with the largest share and score is that share;
     ``languages`` lists all that the text is a mixture of, largest share first.
@@ -186,25 +188,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     when the model was fitted on nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "lang_pred", "score", "languages"]
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: list[str]) -> list[list]:
         model = shared.value
-        for batch in batches:
-            texts, size, first = [], 0, 0
-            for i, text in enumerate(batch.column(1).to_pylist() + [None]):
-                if i == batch.num_rows or size > _BATCH_WORDS:
-                    rows = _describe(model, model.shares(texts)) if model.languages else [(UNDETERMINED, 0.0, [])] * len(texts)
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.string(), pa.float64(), pa.list_(pa.string())])]
-                    if rows:
-                        yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns], names)
-                    texts, size, first = [], 0, i
-                if i < batch.num_rows:
-                    texts.append((text or "").split())
-                    size += len(texts[-1])
-
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    return columns.mapInArrow(predict, "doc_id long, lang_pred string, score double, languages array<string>")
+        if not model.languages:
+            return [[UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)]
+        return [*zip(*_describe(model, model.shares([text.split() for text in texts])))]
+
+    fields = [
+        StructField("lang_pred", StringType()),
+        StructField("score", DoubleType()),
+        StructField("languages", ArrayType(StringType())),
+    ]
+    return with_text_columns(docs, fields, lambda: predict)
 
 
 def _describe(model: LanguageModel, shares: np.ndarray) -> list[tuple[str, float, list[str]]]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import language, neighbours, packing, pages, sharding, simhash, token_files, toxicity, vector_duplicates
+from corvid.llm import language, mixing, neighbours, packing, pages, sharding, simhash, token_files, toxicity, vector_duplicates
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
 from corvid.session import new_work_dir
@@ -91,7 +91,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per document: doc_id, held_out, lang_pred, score and the languages the text mixes.
     """
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = language.identify(docs, language_model(spark, tables_dir))
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
 
@@ -109,7 +109,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per document: doc_id, held_out, score and predicted (1 from a score of 0.3).
     """
-    found = toxicity.score(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    found = toxicity.score(read_table(spark, tables_dir, "documents").select("doc_id", "text"), toxicity_model(spark, tables_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", predicted)
 
@@ -117,7 +117,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.where(fold(4) != 2).join(labels, "doc_id"))
+    return toxicity.fit(docs, labels.where(fold(4) != 2))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,3 +134,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every embedding to others of its label with a cosine of 0.98 or more, and their groups."""
     return vector_duplicates.near_duplicates(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their probability in a mixture that flattens sources, languages and topics.
+
+    One row per document: doc_id, source, lang, topic, tokens, probability and
+    sampled. About four fifths of all tokens are sampled.
+    """
+    found = mixing.mix_texts(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")

@@ -10,15 +10,15 @@ either half. The pairs found are then compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 from xxhash import xxh64_intdigest
 
+from corvid.llm.annotate import with_text_columns
 from corvid.llm.components import connected_components
 from corvid.llm.storage import stored
 
@@ -50,13 +50,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, fingerprint`` of every whole text, the fingerprint as a signed 64-bit integer."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "fingerprint"])
+    def read(texts: list[str]) -> list[list]:
+        return [[fingerprint(text, shingle_words) for text in texts]]
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    return columns.mapInArrow(read, "doc_id long, fingerprint long")
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = with_text_columns(columns, [StructField("fingerprint", LongType())], lambda: read)
+    return found.select("doc_id", "fingerprint")
 
 
 def segment_counts(bits: Column) -> Column:

@@ -8,26 +8,25 @@ passage shows in a text of any length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
+from corvid.llm.annotate import with_text_columns
 from corvid.llm.language import letters, within_words
 from corvid.llm.recurrent import GatedAttention
 
 WINDOW_WORDS = 48
 STRIDE_WORDS = 32
-#: Labelled documents that a model is fitted on, at most (about), of each class; chosen by a hash of their text.
-TRAINING_TOXIC, TRAINING_CLEAN = 2_500, 5_000
+#: Labelled documents that a model is fitted on, at most (about), of each class; chosen by a hash of doc_id.
+TRAINING_TOXIC, TRAINING_CLEAN = 1_000, 2_000
 BUCKETS = 1 << 20
 _PREFIXES = range(3, 9)
 _FOLDS = 4
 _CACHED_WORDS = 400_000
-_BATCH_WORDS = 150_000
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -142,20 +141,24 @@ class ToxicityModel:
         return np.maximum.reduceat(np.concatenate(found), np.cumsum(counts) - counts).astype(float)
 
 
-def fit(labelled: DataFrame, max_toxic: int = TRAINING_TOXIC, max_clean: int = TRAINING_CLEAN) -> ToxicityModel:
-    """Fit a model to ``labelled`` (text, toxic). Rows with a null are ignored.
+def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = TRAINING_TOXIC, max_clean: int = TRAINING_CLEAN) -> ToxicityModel:
+    """Fit a model to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) mark. Nulls are ignored.
 
     Of larger tables a bounded number of rows of either class is used, chosen
-    by a hash of the text. Evidence for a document's own training window comes
+    by a hash of doc_id. Evidence for a document's own training window comes
     from the other documents only. Without documents of both classes every
     text scores 0.5 or near it.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("text", (F.col("toxic") == 1).alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.where("toxic is not null").groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
+    labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     keep = {kind: int(1_000_000 * min(1.0, most / max(1, sizes.get(kind, 0)))) for kind, most in ((True, max_toxic), (False, max_clean))}
     share = F.when(F.col("toxic"), F.lit(keep[True])).otherwise(F.lit(keep[False]))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).toPandas().sort_values("text", ignore_index=True)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) < share)
+    # The chosen labels are few by their bounds, so the texts stay where they are.
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.select("text", "toxic").toPandas().sort_values("text", ignore_index=True)
     texts, toxic = [t.split() for t in sample["text"]], sample["toxic"].to_numpy(dtype=bool)
+    del sample
     network = GatedAttention(3)
     row_of = {p: i for i, p in enumerate(sorted({p for pieces in texts for p in pieces}))}
     if not row_of or toxic.all() or not toxic.any():
@@ -189,21 +192,10 @@ def fit(labelled: DataFrame, max_toxic: int = TRAINING_TOXIC, max_clean: int = T
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` of every whole text, from 0 to 1; null and empty texts score as a window without words."""
+    """``docs`` with ``score`` of every whole text, from 0 to 1; null and empty texts score as a window without words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            texts, size, first = [], 0, 0
-            for i, text in enumerate(batch.column(1).to_pylist() + [None]):
-                if texts and (i == batch.num_rows or size > _BATCH_WORDS):
-                    columns = [batch.column(0).slice(first, len(texts)), pa.array(model.scores(texts))]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score"])
-                    texts, size, first = [], 0, i
-                if i < batch.num_rows:
-                    texts.append((text or "").split())
-                    size += len(texts[-1])
-
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    return columns.mapInArrow(predict, "doc_id long, score double")
+    def predict(texts: list[str]) -> list[list]:
+        return [shared.value.scores([text.split() for text in texts])]
+
+    return with_text_columns(docs, [StructField("score", DoubleType())], lambda: predict)
