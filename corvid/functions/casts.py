@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text with an optional decimal tail that is dropped ('123.0' and '123.7' give 123).
-INTEGER_WITH_TAIL = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INTEGER_WITH_TAIL = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Integer text only: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+# An integer as a program would write it, so that its number gives back the text.
+PLAIN_INTEGER = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def _col(c: Column | str) -> Column:

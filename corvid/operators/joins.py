@@ -1,34 +1,17 @@
-"""Joins against small lookup tables, with the broadcast guarded by a size check."""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    value: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Left join that adds ``value`` from ``lookup`` by exact ``key`` equality.
 
     Every row of ``df`` is kept exactly once: the lookup is reduced to one value
-    per key first (the smallest, if a key repeats). The lookup is broadcast only
-    when its row count is proven to be at most ``max_broadcast_rows``; beyond
-    that the join is left to the planner (a shuffled join, with adaptive
-    execution splitting skewed keys).
+    per key first (the smallest, if a key repeats). Spark broadcasts the lookup
+    when its measured size allows and shuffles both sides otherwise.
     """
     one_per_key = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
-    side = F.broadcast(one_per_key) if fits_in_rows(lookup, max_broadcast_rows) else one_per_key
-    return df.join(side, on=key, how="left")
+    return df.join(one_per_key, on=key, how="left")

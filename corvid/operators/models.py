@@ -21,12 +21,14 @@ def linear_regression(
     max_iter: int = 100,
     reg_param: float = 0.0,
     elastic_net_param: float = 0.0,
+    solver: str = "normal",
 ) -> LinearRegression:
     """Least squares with an elastic-net penalty.
 
-    With up to 4096 features MLlib solves the normal equations, aggregated in
-    one pass over the data, so the cost in Spark jobs does not grow with
-    ``max_iter``; the penalized solve runs on the small aggregated system.
+    The normal equations are aggregated in one pass over the data, so the cost
+    in Spark jobs does not grow with ``max_iter``; the penalized solve runs on
+    the small aggregated system. They take up to 4096 features. For wider
+    vectors name the solver ``l-bfgs``, which makes one pass per iteration.
     """
     return LinearRegression(
         featuresCol=features,
@@ -34,6 +36,7 @@ def linear_regression(
         maxIter=max_iter,
         regParam=reg_param,
         elasticNetParam=elastic_net_param,
+        solver=solver,
     )
 
 

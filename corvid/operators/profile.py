@@ -65,7 +65,7 @@ def missing_profile(df: DataFrame, columns: Sequence[str] | None = None, match:
     ]
     one = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     return _per_column(one, cols, ["_rows"]).select(
-        "column", "missing", (F.col("missing") / F.col("_rows")).alias("share")
+        "column", "missing", F.try_divide("missing", "_rows").alias("share")
     )
 
 
@@ -142,23 +142,21 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     Text compares exactly; NaN is one value. Every row is unpivoted to
     (column, value) pairs, which partial aggregation reduces to the distinct
     pairs of each task before the shuffle; a second small aggregation counts
-    them per column. The row count comes from the same scan.
+    them per column. Every row has one value per column, so a column's values add
+    up to the row count. An empty table gives no rows.
     """
     cols = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = df.select(
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), _as_text(c, types[c]).alias("value")) for c in cols
-        ] + [F.struct(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value"))])).alias("p")
+        ])).alias("p")
     ).select("p.*")
     distinct = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     per_col = distinct.groupBy("column").agg(
         F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("rows")
     )
-    rows = per_col.where(F.col("column").isNull()).select("rows").scalar()
-    return per_col.where(F.col("column").isNotNull()).select(
-        "column", F.col("distinct_values").cast("bigint").alias("distinct_values"), rows.alias("rows")
-    )
+    return per_col.select("column", F.col("distinct_values").cast("bigint").alias("distinct_values"), "rows")
 
 
 def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -8,14 +8,11 @@ a window without ``partitionBy`` (which would pull every row into one task).
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from corvid.session import default_parallelism, ensure_checkpoint_dir
 
@@ -33,67 +30,6 @@ def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) == top)
 
 
-def _make_key_text():
-    """A function giving a comparable text form of one row's rank key.
-
-    NULL is one value; a column read as float in one batch (because it holds
-    NULLs) and as int in another gives the same text for the same number.
-    Built inside a function so that it travels to Python workers by value.
-    """
-
-    def plain(v):
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            return None
-        if hasattr(v, "item"):
-            v = v.item()
-        if isinstance(v, float) and v.is_integer():
-            return int(v)
-        return v
-
-    def key_text(values) -> str:
-        return json.dumps([plain(v) for v in values], default=str)
-
-    return key_text
-
-
-def _partition_summaries(fixed: DataFrame, rank_cols: list[str]) -> list:
-    """Per partition: row count, first and last rank key, and the local start of the last tie group."""
-
-    key_text = _make_key_text()
-
-    def summarize(batches):
-        pid = TaskContext.get().partitionId()
-        n, first, last, last_start = 0, None, None, 0
-        for pdf in batches:
-            keys = pdf[rank_cols].itertuples(index=False, name=None) if rank_cols else [()] * len(pdf)
-            for key in keys:
-                n += 1
-                k = key_text(key)
-                if first is None:
-                    first = k
-                if k != last:
-                    last, last_start = k, n
-        yield pd.DataFrame({"pid": [pid], "n": [n], "first_key": [first], "last_key": [last], "last_start": [last_start]})
-
-    schema = "pid int, n long, first_key string, last_key string, last_start long"
-    return fixed.mapInPandas(summarize, schema).collect()
-
-
-def _plan_offsets(summaries) -> dict[int, tuple[int, str | None, int | None]]:
-    """Each partition's row offset and the tie group (key, rank) carried in from earlier partitions."""
-    plan, offset, carry_key, carry_rank = {}, 0, None, None
-    for r in sorted(summaries, key=lambda r: r["pid"]):
-        plan[r["pid"]] = (offset, carry_key, carry_rank)
-        if r["n"] > 0:
-            if r["last_start"] == 1 and r["first_key"] == carry_key:
-                last_rank = carry_rank
-            else:
-                last_rank = offset + r["last_start"]
-            carry_key, carry_rank = r["last_key"], last_rank
-        offset += r["n"]
-    return plan
-
-
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -111,55 +47,28 @@ def with_positions(
     The rows are range-partitioned on the whole order (so a value shared by
     many rows is spread over several partitions), sorted within partitions and
     checkpointed to the shared checkpoint folder, which fixes the partition
-    boundaries. One small job summarizes each partition (row count, first and
-    last rank key); the driver turns these, one row per partition, into
-    offsets. Positions are then a JVM expression: the partition's offset plus
-    the row's index within its partition (both carried by
-    ``monotonically_increasing_id``). Ranks are numbered per partition in
-    Python, continuing a tie group from the previous partition. No task holds
+    boundaries. The driver turns the row count of each partition into offsets,
+    and a position is the partition's offset plus the row's index within it
+    (both carried by ``monotonically_increasing_id``). The rank of a value is
+    its smallest position, joined back with NULL equal to NULL. No task holds
     more than its range.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = num_partitions or default_parallelism(df.sparkSession)
-    rank_cols = list(rank_by or [])
     fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    if not rank_cols:
-        counts = fixed.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-        by_pid = {r["pid"]: r["n"] for r in counts}
-        parts = fixed.rdd.getNumPartitions()
-        offsets, running = [], 0
-        for pid in range(parts):
-            offsets.append(running)
-            running += by_pid.get(pid, 0)
-        rid = F.monotonically_increasing_id()
-        pid_col = F.shiftright(rid, 33).cast("int")
-        local = rid.bitwiseAND(F.lit((1 << 33) - 1))
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid_col + 1)
-        return fixed.withColumn(position_name, offset + local + 1)
-
-    plan = _plan_offsets(_partition_summaries(fixed, rank_cols))
-    out_fields = list(fixed.schema.fields) + [StructField(position_name, LongType(), False)]
-    out_fields.append(StructField(rank_name, IntegerType(), False))
-    out_schema = StructType(out_fields)
-    key_text = _make_key_text()
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        start, carry_key, carry_rank = plan.get(pid, (0, None, None))
-        seen = 0
-        prev_key, prev_rank = carry_key, carry_rank
-        for pdf in batches:
-            m = len(pdf)
-            pos = pd.Series(range(start + seen + 1, start + seen + m + 1), index=pdf.index, dtype="int64")
-            pdf = pdf.assign(**{position_name: pos})
-            ranks = []
-            for key, p in zip(pdf[rank_cols].itertuples(index=False, name=None), pos):
-                k = key_text(key)
-                if k != prev_key:
-                    prev_key, prev_rank = k, int(p)
-                ranks.append(prev_rank)
-            pdf[rank_name] = pd.Series(ranks, index=pdf.index, dtype="int32")
-            seen += m
-            yield pdf
-
-    return fixed.mapInPandas(number, out_schema)
+    counts = fixed.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
+    by_pid = {r["pid"]: r["n"] for r in counts}
+    offsets, running = [], 0
+    for pid in range(fixed.rdd.getNumPartitions()):
+        offsets.append(running)
+        running += by_pid.get(pid, 0)
+    rid = F.monotonically_increasing_id()
+    local = rid.bitwiseAND(F.lit((1 << 33) - 1))
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.shiftright(rid, 33).cast("int") + 1)
+    placed = fixed.withColumn(position_name, offset + local + 1)
+    if not rank_by:
+        return placed
+    ties = [f"_tie{i}" for i in range(len(rank_by))]
+    firsts = placed.groupBy(*[F.col(c).alias(t) for c, t in zip(rank_by, ties)]).agg(F.min(position_name).cast("int").alias(rank_name))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(t)) for c, t in zip(rank_by, ties)])
+    return placed.join(firsts, same).drop(*ties)

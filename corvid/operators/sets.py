@@ -8,14 +8,15 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def union_all(frames: Sequence[DataFrame], by_name: bool = False) -> DataFrame:
     """Stack tables and keep duplicates.
 
-    By position (the default) every table is first cast to the first table's
-    column types, so text that would not widen cleanly never fails mid-job; with
+    By position (the default) columns take the first table's names. Where the
+    tables hold a column in different types and one of them is text, all become
+    text, so no value is lost; other types widen as in any union. With
     ``by_name`` columns are matched by name and missing ones are NULL.
     """
     if not frames:
@@ -23,10 +24,14 @@ def union_all(frames: Sequence[DataFrame], by_name: bool = False) -> DataFrame:
     first = frames[0]
     if by_name:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    target = first.schema
-    aligned = [first] + [
-        f.select(*[F.col(c).try_cast(t.dataType).alias(t.name) for c, t in zip(f.columns, target.fields)])
-        for f in frames[1:]
+    kinds = [{f.schema[i].dataType for f in frames} for i in range(len(first.columns))]
+    as_text = [len(k) > 1 and StringType() in k for k in kinds]
+    aligned = [
+        f.select(*[
+            (F.col(f"`{c}`").cast("string") if text else F.col(f"`{c}`")).alias(name)
+            for c, text, name in zip(f.columns, as_text, first.columns)
+        ])
+        for f in frames
     ]
     return reduce(lambda a, b: a.union(b), aligned)
 

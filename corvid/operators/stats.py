@@ -70,14 +70,14 @@ def pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[st
     """Sample covariance and Pearson correlation of column pairs over the rows
     where both values are non-NULL, for many pairs in two passes.
 
-    A value of each column from the first rows (at most a thousand are read)
-    serves as a shift that keeps the sums well conditioned. One pass then
-    groups the rows by their NULL pattern over
-    ``columns`` (at most 2^k groups, a handful in practice, combined inside each
-    task before the shuffle) and sums the shifted values, squares and cross
-    products, with each column's bounds. A pair's statistics add up the groups
-    in which both columns are present. The bounds decide zero variance exactly,
-    so a column that is constant on a pair's rows gives a NULL correlation.
+    The first pass takes the exact mean of every column as a shift that keeps
+    the sums well conditioned. The second groups the rows by their NULL pattern
+    over ``columns``, combined inside each task before the shuffle, and sums the
+    shifted values, squares and cross products, with each column's bounds. A
+    pair's statistics add up the patterns in which both columns are present;
+    one row per pair reaches the driver. The bounds decide zero variance
+    exactly, so a column that is constant on a pair's rows gives a NULL
+    correlation.
 
     Returns ``(a, b, n, covariance, correlation)`` per pair, in the given order.
     Covariance is NULL below two rows; correlation is NULL below two rows or
@@ -86,38 +86,43 @@ def pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[st
     cols = list(columns)
     idx = {c: i for i, c in enumerate(cols)}
     xs = [F.col(c).cast("double") for c in cols]
-    head = df.select(*[x.alias(f"m{i}") for i, x in enumerate(xs)]).limit(1000)
-    centre_row = head.agg(*[F.first(f"m{i}", ignorenulls=True).alias(f"m{i}") for i in range(len(xs))]).first()
-    centres = [float(centre_row[f"m{i}"]) if centre_row[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
-    d = [F.coalesce(x - F.lit(c), F.lit(0.0)) for x, c in zip(xs, centres)]
+    means = df.agg(*[F.avg(x) for x in xs]).first()
+    d = [F.coalesce(x - F.lit(m if m is not None else 0.0), F.lit(0.0)) for x, m in zip(xs, means)]
     needed = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in range(len(cols))})
-    pattern = F.concat(*[F.when(x.isNull(), "0").otherwise("1") for x in xs])
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(d[i]).alias(f"s{i}") for i in range(len(cols))]
     aggs += [F.min(xs[i]).alias(f"lo{i}") for i in range(len(cols))]
     aggs += [F.max(xs[i]).alias(f"hi{i}") for i in range(len(cols))]
     aggs += [F.sum(d[i] * d[j]).alias(f"p{i}_{j}") for i, j in needed]
-    groups = df.groupBy(pattern.alias("_pattern")).agg(*aggs).collect()
+    patterns = df.groupBy(*[x.isNotNull().alias(f"has{i}") for i, x in enumerate(xs)]).agg(*aggs)
+
+    def of_pair(k: int, i: int, j: int) -> Column:
+        cross = f"p{min(i, j)}_{max(i, j)}"
+        names = ["n", f"s{i}", f"s{j}", f"p{i}_{i}", f"p{j}_{j}", cross, f"lo{i}", f"hi{i}", f"lo{j}", f"hi{j}"]
+        labels = ["n", "si", "sj", "pii", "pjj", "pij", "loi", "hii", "loj", "hij"]
+        values = F.struct(F.lit(k).alias("pair"), *[F.col(c).alias(label) for c, label in zip(names, labels)])
+        return F.when(F.col(f"has{i}") & F.col(f"has{j}"), values)
+
+    each = F.array_compact(F.array(*[of_pair(k, idx[a], idx[b]) for k, (a, b) in enumerate(pairs)]))
+    sums = patterns.select(F.explode(each).alias("p")).select("p.*").groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in ("n", "si", "sj", "pii", "pjj", "pij")],
+        *[F.min(c).alias(c) for c in ("loi", "loj")],
+        *[F.max(c).alias(c) for c in ("hii", "hij")],
+    )
+    found = {r["pair"]: r for r in sums.collect()} if pairs else {}
     out = []
-    for a, b in pairs:
-        i, j = idx[a], idx[b]
-        present = [g for g in groups if g["_pattern"][i] == "1" and g["_pattern"][j] == "1"]
-        n = sum(g["n"] for g in present)
-        if n < 2:
-            out.append((a, b, n, None, None))
+    for k, (a, b) in enumerate(pairs):
+        r = found.get(k)
+        if r is None or r["n"] < 2:
+            out.append((a, b, r["n"] if r else 0, None, None))
             continue
-        si = sum(g[f"s{i}"] for g in present)
-        sj = sum(g[f"s{j}"] for g in present)
-        pii = sum(g[f"p{i}_{i}"] for g in present)
-        pjj = sum(g[f"p{j}_{j}"] for g in present)
-        pij = sum(g[f"p{min(i, j)}_{max(i, j)}"] for g in present)
-        cxy = pij - si * sj / n
-        vx = pii - si * si / n
-        vy = pjj - sj * sj / n
-        const_i = min(g[f"lo{i}"] for g in present) == max(g[f"hi{i}"] for g in present)
-        const_j = min(g[f"lo{j}"] for g in present) == max(g[f"hi{j}"] for g in present)
-        cov = 0.0 if (const_i or const_j) else cxy / (n - 1)
-        corr = None if (const_i or const_j or vx <= 0 or vy <= 0) else cxy / math.sqrt(vx * vy)
+        n = r["n"]
+        cxy = r["pij"] - r["si"] * r["sj"] / n
+        vx = r["pii"] - r["si"] * r["si"] / n
+        vy = r["pjj"] - r["sj"] * r["sj"] / n
+        constant = r["loi"] == r["hii"] or r["loj"] == r["hij"]
+        cov = 0.0 if constant else cxy / (n - 1)
+        corr = None if constant or vx <= 0 or vy <= 0 else cxy / math.sqrt(vx * vy)
         out.append((a, b, n, cov, corr))
     return out
 

@@ -55,6 +55,21 @@ def word_count_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_word_counts(spark, book_lines(spark, tables_dir), new_work_dir(spark, "word_count"))
 
 
+def book_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of a book with its count there, the books that hold it and its weight.
+
+    The weight is count * ln((n + 1) / (books + 1)) with n books in the table,
+    so words of every book weigh nothing.
+    """
+    lines = book_lines(spark, tables_dir)
+    words = lines.select("book_id", F.explode(space_tokens("value")).alias("word")).where(F.col("word") != "")
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    books = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    n = lines.agg(F.count_distinct("book_id")).scalar()
+    weight = F.col("count") * F.ln((n + 1) / (F.col("books") + 1))
+    return counts.join(books, "word").select("book_id", "word", "count", "books", weight.alias("weight"))
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return top_k(word_counts(book_lines(spark, tables_dir)), count_order(), k, "rank")
 
@@ -100,3 +115,12 @@ SPLIT_TOKENS_SQL = r"""
 SELECT line_id, string_split(value, ' ') AS space_tokens, regexp_extract_all(value, '\S+') AS word_tokens
 FROM book_lines
 """
+
+BOOK_WORD_WEIGHTS_SQL = """
+WITH words AS (SELECT book_id, unnest(string_split(value, ' ')) AS word FROM book_lines),
+c AS (SELECT book_id, word, count(*) AS count FROM words WHERE word <> '' GROUP BY book_id, word),
+b AS (SELECT word, count(*) AS books FROM c GROUP BY word)
+SELECT book_id, word, count, books,
+       count * ln(((SELECT count(DISTINCT book_id) FROM book_lines) + 1) / (books + 1)) AS weight
+FROM c JOIN b USING (word)
+"""

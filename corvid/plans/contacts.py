@@ -151,7 +151,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = Fal
     """Write people as header CSV (overwriting) and read them back with the people schema."""
     out = new_work_dir(spark, "people_csv")
     write_csv(people(spark, tables_dir), out, mode="overwrite", single_file=single_file)
-    return read_csv(spark, out, header=True, schema=SCHEMAS["people"], enforce_header=True)
+    return read_csv(spark, out, header=True, schema=SCHEMAS["people"], enforce_header=True, multi_line=True)
 
 
 def scan_csv_modes(spark: SparkSession, tables_dir: str) -> DataFrame:

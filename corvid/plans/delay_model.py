@@ -23,8 +23,7 @@ from corvid.plans.flights import (
     export_monthly_summary,
     raw_flights,
 )
-from corvid.session import CACHE_INPUT_LIMIT_BYTES, new_work_dir, path_bytes
-from corvid.sources.tables import table_path
+from corvid.session import new_work_dir
 from corvid.sources.flights import FLIGHT_DROP_LIST, load_flight_files
 from corvid.sources.sinks import write_csv
 
@@ -152,12 +151,9 @@ def run_delay_model_job(
 def delay_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flight job over the delivered flight table; returns the metrics row.
 
-    The cast table is cached when the stored table is small enough
-    (``CACHE_INPUT_LIMIT_BYTES``); larger tables are reread column-wise per pass.
+    Every pass reads only the columns it needs from the stored table.
     """
-    flights = raw_flights(spark, tables_dir)
-    small = path_bytes(spark, table_path(tables_dir, "flights")) <= CACHE_INPUT_LIMIT_BYTES
-    return run_delay_model_job(spark, flights, new_work_dir(spark, "delay_model"), cache_input=small).metrics
+    return run_delay_model_job(spark, raw_flights(spark, tables_dir), new_work_dir(spark, "delay_model")).metrics
 
 
 def delay_model_job_from_files(spark: SparkSession, delivery_dir: str, output_dir: str, fmt: str = "csv") -> DelayJobResult:

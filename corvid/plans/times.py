@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.time import days_between, parse_date_strict, parse_timestamp_text
+from corvid.functions.time import days_between, parse_by_pattern, parse_date_strict, parse_timestamp_text
 from corvid.sources.tables import read_table
 
 
@@ -27,6 +28,25 @@ def parse_timestamp_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Where records keep their time, in order of preference.
+TIME_ENTRIES = (
+    ("iso_text", "yyyy-MM-dd HH:mm:ss.SSS"),
+    ("iso_text", "yyyy-MM-dd'T'HH:mm:ss.SSS"),
+    ("day_first_text", "dd-MM-yyyy HH:mm:ss.SSS"),
+    ("date_text", "yyyy-MM-dd"),
+)
+
+
+def text_times_by_patterns(
+    spark: SparkSession, tables_dir: str, entries: Sequence[tuple[str, str]] = TIME_ENTRIES
+) -> DataFrame:
+    """One timestamp per record, by the first (column, pattern) of ``entries`` that fits, and that entry's number."""
+    times = [parse_by_pattern(column, pattern) for column, pattern in entries]
+    fits = [F.when(t.isNotNull(), F.lit(i)) for i, t in enumerate(times, 1)]
+    first = [F.coalesce(*x, F.lit(None)) for x in (times, fits)]
+    return time_texts(spark, tables_dir).select("text_id", first[0].alias("ts"), first[1].cast("int").alias("entry"))
+
+
 def days_since(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Each date text parsed strictly, and the whole days from it to ``as_of`` (today by default)."""
     ref = F.lit(as_of) if as_of is not None else F.current_date()

@@ -11,7 +11,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,11 +46,6 @@ def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Inputs up to this size are cached once and reread from executor memory;
-# larger ones are reread from their columnar files, one column set per pass.
-CACHE_INPUT_LIMIT_BYTES = 8 * 1024**3
-
-
 def list_files(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
     """``path, length`` of the data files under ``path`` (names starting with '_' or '.' are skipped).
 
@@ -67,9 +61,3 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None, recursiv
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], "path string, length bigint")
         raise
-
-
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the data files under ``path``."""
-    total = list_files(spark, path).agg(F.sum("length")).first()[0]
-    return int(total or 0)

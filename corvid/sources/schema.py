@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -35,3 +36,10 @@ def flat_schema(spec: str) -> StructType:
         name, type_name = part.strip().split()
         fields.append(StructField(name, _TYPES[type_name.lower()], True))
     return StructType(fields)
+
+
+def require_columns(stored: DataFrame, schema: StructType, path: str) -> None:
+    """Raise a ValueError when the table stored at ``path`` lacks columns of ``schema``."""
+    missing = [name for name in schema.names if name not in stored.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

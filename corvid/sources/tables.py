@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and a reader for a folder holding them.
 
-Tables are read with their declared schema, so a file whose columns drift is
-rejected by the Parquet reader instead of silently changing types downstream.
+Tables are read with their declared schema. The stored columns are compared
+with it first, so a table whose columns were renamed is rejected.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from corvid.sources.schema import flat_schema
+from corvid.sources.schema import flat_schema, require_columns
 
 from corvid.sources.flights import FLIGHT_SCHEMA
 
@@ -35,27 +35,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet``, with its declared schema when one is known.
 
-    A table stored as a single Parquet row group is read by one task, which
-    would leave every core but one idle in the CPU-heavy steps (casts, regular
-    expressions) before the first shuffle. Such a scan is spread round-robin
-    over the default parallelism; the repartition names no column, so filters
-    and column pruning still reach the scan. Large inputs already have many
-    splits and are left as they are.
+    A stored table that lacks a declared column is an error, since the column
+    would otherwise read as all null.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``, with its declared schema when one is known."""
-    reader = spark.read
+    path = table_path(base_dir, name)
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(base_dir, name))
-    return spread_small_scan(df) if spread else df
+    if schema is None:
+        return spark.read.parquet(path)
+    require_columns(spark.read.parquet(path), schema, path)
+    return spark.read.schema(schema).parquet(path)
