@@ -7,6 +7,8 @@ the last returns the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,26 @@ from corvid.llm import language, mixing, queries, simhash, toxicity
 from corvid.llm.storage import read_table, stored
 
 
+def _filtered(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs`` for which ``condition`` holds on the columns that ``operator`` adds.
+
+    The columns of ``docs`` have other names meanwhile, so none is mistaken for an added one.
+    """
+    names = {c: "text" if c.lower() == "text" else f"_column{i}" for i, c in enumerate(docs.columns)}
+    found = operator(docs.toDF(*names.values())).where(condition)
+    return found.select(*[F.col(inner).alias(c) for c, inner in names.items()])
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and name the language where it is missing."""
-    found = language.identify(docs, queries.language_model(spark, sf_dir))
-    found = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a recognisable language: null, empty and letterless texts."""
+    model = queries.language_model(spark, sf_dir)
+    return _filtered(docs, lambda d: language.identify(d, model), f"lang_pred != '{language.UNDETERMINED}'")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    found = toxicity.score(docs, queries.toxicity_model(spark, sf_dir))
-    return found.where(F.col("score") < 0.5).select(*docs.columns)
+    model = queries.toxicity_model(spark, sf_dir)
+    return _filtered(docs, lambda d: toxicity.score(d, model), "score < 0.5")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

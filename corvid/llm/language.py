@@ -102,6 +102,8 @@ class LanguageModel:
     def shares(self, texts: list[list[str]]) -> np.ndarray:
         """The share of each language (columns) in each text, given as its pieces; zeros for texts without letters."""
         out = np.zeros((len(texts), len(self.languages)))
+        if self._likelihood is None:
+            self._learn([])
         rows = self.word_rows([p for pieces in texts for p in pieces])
         text_of = np.repeat(np.arange(len(texts)), [len(p) for p in texts])[rows > 0]
         log_likelihood = self._likelihood[rows[rows > 0]]

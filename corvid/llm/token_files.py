@@ -26,6 +26,8 @@ from corvid.session import default_parallelism
 BLOCK_TOKENS = 1024
 #: A decoding table has two to this power entries; it must hold a code for every id in use.
 MAX_CODE_BITS = 18
+_CODES = "id long, bits int"
+_DOCUMENTS = "part int, doc_id long, n_tokens long, block_bits array<long>, payload binary"
 #: Ids decoded together, to bound a task's memory.
 _BATCH_TOKENS = 4_000_000
 
@@ -137,10 +139,7 @@ def id_counts(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=vocabulary) if len(ids.as_buffer()) > 4 * vocabulary else 0
-            small = b"".join(i for i in batch.column(0).to_pylist() if len(i) <= 4 * vocabulary)
-            total += np.bincount(np.frombuffer(small, "<u4"), minlength=vocabulary)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -161,7 +160,7 @@ def write_token_files(tokens: DataFrame, path: str, vocabulary: int) -> None:
     codes, _ = canonical_codes(lengths)
     used = np.flatnonzero(lengths)
     rows = [(int(i), int(lengths[i])) for i in used]
-    spark.createDataFrame(rows, "id long, bits int").coalesce(1).write.parquet(f"{path}/codes")
+    spark.createDataFrame(rows, _CODES).coalesce(1).write.parquet(f"{path}/codes")
     parts = default_parallelism(spark)
     bounds = tokens.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)
     bounds = np.array(sorted({int(b) for b in bounds}), dtype=np.int64)
@@ -180,15 +179,14 @@ def write_token_files(tokens: DataFrame, path: str, vocabulary: int) -> None:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n_tokens", "block_bits", "payload"])
 
-    schema = "part int, doc_id long, n_tokens long, block_bits array<long>, payload binary"
-    coded = tokens.select("doc_id", "ids").mapInArrow(encode, schema)
+    coded = tokens.select("doc_id", "ids").mapInArrow(encode, _DOCUMENTS)
     coded = coded.repartitionById(len(bounds) + 1, F.col("part")).sortWithinPartitions("doc_id")
     coded.write.option("compression", "none").parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``part, doc_id, ids`` of a token file set, ids as little-endian unsigned 32-bit integers."""
-    book = spark.read.parquet(f"{path}/codes").toPandas()
+    book = spark.read.schema(_CODES).parquet(f"{path}/codes").toPandas()
     lengths = np.zeros(int(book["id"].max()) + 1 if len(book) else 1, dtype=np.uint8)
     lengths[book["id"].to_numpy(dtype=np.int64)] = book["bits"].to_numpy()
 
@@ -202,7 +200,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = _decode_rows(decoder, rows)
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), ids], ["part", "doc_id", "ids"])
 
-    documents = spark.read.parquet(f"{path}/documents")
+    documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
     columns = documents.select("part", "doc_id", "n_tokens", "block_bits", "payload")
     return columns.mapInArrow(decode, "part int, doc_id long, ids binary")
 

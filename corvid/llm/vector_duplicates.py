@@ -188,6 +188,12 @@ def _link_counts(rows: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    component = connected_components(links).withColumnRenamed("node", "id")
+    placed = rows.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return stored(placed, "vector-components")
+
+
 def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (vec_id, embedding, label).
 
@@ -213,13 +219,12 @@ def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
             graph = stored(_shortlist(graph.union(_descend(graph, sketches, dimensions)), threshold), "neighbour-graph")
         found = _true_links(graph, rows, threshold)
         links = stored(found if links is None else links.union(found).distinct(), "vector-links")
-        component = connected_components(links).withColumnRenamed("node", "id")
-        placed = rows.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        placed = stored(placed, "vector-components")
+        placed = _with_components(rows, links)
         missing = stored(_missing_links(placed, threshold, search), "missing-links")
         if missing.isEmpty():
             break
         links = links.union(missing)
+        placed = _with_components(rows, links)
     counted = placed.join(_link_counts(placed, threshold), "id", "left")
     counted = counted.select("label", "embedding", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     linked = usable.join(counted, ["label", "embedding"]).select("vec_id", "n_links", F.col("component").alias("component_id"))
