@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.session import list_files
+from corvid.sources.versions import latest_version, write_version
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -31,23 +31,10 @@ def merge_latest(current: DataFrame | None, delivered: DataFrame, key: str, orde
     return latest_per_key(combined, key, order_col)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed version numbers under ``table_dir`` (folders ``v=<n>`` holding data files).
-
-    A version's files become visible only when its write commits, so a failed
-    merge leaves no partial version behind.
-    """
-    files = list_files(spark, table_dir)
-    found = files.select(F.regexp_extract("path", r"/v=([0-9]+)/", 1).alias("v")).where("v != ''").distinct()
-    return sorted(int(r["v"]) for r in found.collect())
-
-
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed version of a table written by :func:`upsert`, or None."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+    """The latest finished version of a table written by :func:`upsert`, or None."""
+    latest = latest_version(spark, table_dir)
+    return spark.read.parquet(latest[1]) if latest else None
 
 
 def changed_rows(current: DataFrame, delivered: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -66,19 +53,17 @@ def changed_rows(current: DataFrame, delivered: DataFrame, key: str, order_col:
 def upsert(spark: SparkSession, table_dir: str, delivered: DataFrame, key: str, order_col: str) -> DataFrame:
     """Merge ``delivered`` into the table stored under ``table_dir`` and return the new table.
 
-    Each merge that changes something writes a new version folder (``v=<n>``)
-    next to the old one, so a failed merge leaves the previous version readable,
-    and a reader never sees a half-written table. A delivery that changes
-    nothing (for example one that was already merged) writes nothing and
-    returns the current version.
+    Each merge that changes something writes a new version next to the old one
+    and records it when it is complete, so a reader never sees a half-written
+    table and a failed merge leaves the previous version in place. A delivery
+    that changes nothing (for example one that was already merged) writes
+    nothing and returns the current version.
     """
-    current = read_current(spark, table_dir)
-    versions = _versions(spark, table_dir)
-    columns = current.columns if current is not None else delivered.columns
-    delivered = delivered.select(*columns)
-    if current is not None and changed_rows(current, delivered, key, order_col).limit(1).count() == 0:
-        return current
-    nxt = (versions[-1] + 1) if versions else 0
+    latest = latest_version(spark, table_dir)
+    current = spark.read.parquet(latest[1]) if latest else None
+    if current is not None:
+        delivered = delivered.select(*current.columns)
+        if changed_rows(current, delivered, key, order_col).isEmpty():
+            return current
     merged = merge_latest(current, delivered, key, order_col)
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/v={nxt}")
-    return spark.read.parquet(f"{table_dir}/v={nxt}")
+    return spark.read.parquet(write_version(merged, table_dir, latest[0] + 1 if latest else 0))

@@ -5,8 +5,7 @@ current value of every key that changed. Each batch's rows are written to
 ``<table>/batch_id=<n>``, overwriting that folder, so replaying a batch after
 a failure is harmless. The current table is the row with the highest batch id
 per key, which the reader computes with one grouped ``max_by``. Snapshots of
-the current table, written every few batches, keep reads from growing with
-the length of the log.
+the current table keep reads from growing with the length of the log.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.session import list_files
+from corvid.sources.versions import latest_version, write_version
 
 
 def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
@@ -28,14 +27,6 @@ def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
-    """The highest batch id covered by a snapshot of the table, if any."""
-    files = list_files(spark, f"{table_dir}/_snapshots")
-    ids = files.select(F.regexp_extract("path", r"/upto=([0-9]+)/", 1).alias("b")).where("b != ''").distinct()
-    found = [int(r["b"]) for r in ids.collect()]
-    return max(found) if found else None
-
-
 def read_changelog_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current table: for each key, the row from the latest batch that changed it.
 
@@ -43,33 +34,27 @@ def read_changelog_table(spark: SparkSession, table_dir: str, keys: Sequence[str
     only the batches written after it, so the work of a read does not grow with
     the number of batches already compacted.
     """
-    snap = _latest_snapshot(spark, table_dir)
+    snapshot = latest_version(spark, f"{table_dir}/_snapshots")
     log = spark.read.parquet(table_dir)
-    if snap is not None:
-        base = spark.read.parquet(f"{table_dir}/_snapshots/upto={snap}").withColumn("batch_id", F.lit(snap))
-        log = base.unionByName(log.where(F.col("batch_id") > snap).select(*base.columns))
+    if snapshot:
+        upto, path = snapshot
+        base = spark.read.parquet(path).withColumn("batch_id", F.lit(upto))
+        log = base.unionByName(log.where(F.col("batch_id") > upto).select(*base.columns))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
-def compact_changelog(spark: SparkSession, table_dir: str, keys: Sequence[str], min_new_batches: int = 10) -> int | None:
-    """Write the current table as a snapshot once ``min_new_batches`` batches
-    have arrived since the last one; returns the batch id the snapshot covers.
+def compact_changelog(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot if batches have arrived since the
+    last one; returns the batch id that the newest snapshot covers.
 
-    Snapshots are written next to the batches (``_snapshots/upto=<id>``) and
-    nothing is deleted; later reads start from the newest snapshot.
+    Snapshots are written next to the batches and nothing is deleted; later
+    reads start from the newest finished snapshot.
     """
-    batches = list_files(spark, table_dir, recursive=True)
-    ids = batches.select(F.regexp_extract("path", r"/batch_id=([0-9]+)/", 1).alias("b")).where("b != ''").distinct()
-    found = sorted(int(r["b"]) for r in ids.collect())
-    if not found:
-        return None
-    last = _latest_snapshot(spark, table_dir)
-    newer = [b for b in found if last is None or b > last]
-    if len(newer) < min_new_batches:
-        return last
-    upto = found[-1]
-    current = read_changelog_table(spark, table_dir, keys)
-    current.write.mode("errorifexists").parquet(f"{table_dir}/_snapshots/upto={upto}")
-    return upto
+    newest = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
+    snapshot = latest_version(spark, f"{table_dir}/_snapshots")
+    if newest is None or (snapshot and snapshot[0] >= newest):
+        return snapshot[0] if snapshot else None
+    write_version(read_changelog_table(spark, table_dir, keys), f"{table_dir}/_snapshots", newest)
+    return newest

@@ -1,8 +1,8 @@
 """The streaming jobs: monthly flight summary, hourly page requests and word count.
 
 Each ``*_stream`` function runs the job over the files present in
-``source_dir`` (``availableNow``: all of them, ``files_per_batch`` per
-micro-batch), stops, and returns the current result table. Calling it again
+``source_dir`` (``availableNow``: all of them, in one micro-batch
+unless ``files_per_batch`` says otherwise), stops, and returns the current result table. Calling it again
 with the same ``checkpoint_dir`` after more files arrive processes only the
 new files.
 """
@@ -25,9 +25,11 @@ from corvid.streaming.changelog import changelog_writer, compact_changelog, read
 
 
 def _file_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, fmt: str, files_per_batch: int
+    spark: SparkSession, source_dir: str, schema: StructType, fmt: str, files_per_batch: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         return reader.options(**CSV_READ_OPTIONS).option("header", True).csv(source_dir)
     if fmt == "parquet":
@@ -97,7 +99,7 @@ def hourly_page_stream(
     table_dir: str,
     checkpoint_dir: str,
     lateness_hours: int = 48,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Per (dump_hour, project): parsed lines, requests and bytes, as lines stream in.
 
@@ -129,7 +131,7 @@ def word_count_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running count of every token over the book lines seen so far."""
     lines = _file_stream(spark, source_dir, SCHEMAS["book_lines"], "parquet", files_per_batch)

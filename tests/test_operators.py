@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corvid.operators import merge, profile, stats
 from corvid.operators.cleaning import CategoryImputer, MeanImputer
 from corvid.operators.joins import lookup_join
+from corvid.sources.versions import latest_version
 from corvid.operators.ranking import rows_at_max, top_k, with_positions
 
 
@@ -134,10 +135,10 @@ def test_latest_per_key_laws(spark, tmp_path):
     for f in ["f1", "f2", "f3"]:
         merge.upsert(spark, table, df.where(F.col("file") == f), "k", "file")
     assert sorted(tuple(r) for r in merge.read_current(spark, table).collect()) == all_at_once
-    versions = merge._versions(spark, table)
+    version = latest_version(spark, table)
     again = merge.upsert(spark, table, df.where(F.col("file") == "f2"), "k", "file")
     assert sorted(tuple(r) for r in again.collect()) == all_at_once
-    assert merge._versions(spark, table) == versions  # nothing new was written
+    assert latest_version(spark, table) == version  # nothing new was written
 
 
 def test_word_count_brute_force(spark):

@@ -99,9 +99,30 @@ def test_changelog_snapshots_keep_the_table(spark, tmp_path):
     for b in range(6):
         write(spark.createDataFrame([(b % 3, b * 10), (9, b)], "k long, v long"), b)
     before = sorted(tuple(r) for r in read_changelog_table(spark, table, ["k"]).collect())
-    assert compact_changelog(spark, table, ["k"], min_new_batches=3) == 5
+    assert compact_changelog(spark, table, ["k"]) == 5
     write(spark.createDataFrame([(1, 999)], "k long, v long"), 6)
     after = sorted(tuple(r) for r in read_changelog_table(spark, table, ["k"]).collect())
     assert before == [(0, 30), (1, 40), (2, 50), (9, 5)]
     assert after == [(0, 30), (1, 999), (2, 50), (9, 5)]
-    assert compact_changelog(spark, table, ["k"], min_new_batches=3) == 5
+    assert compact_changelog(spark, table, ["k"]) == 6
+
+
+def test_unfinished_versions_are_neither_read_nor_in_the_way(spark, tmp_path):
+    from corvid.operators import merge
+    from corvid.streaming.changelog import changelog_writer, compact_changelog, read_changelog_table
+
+    rows = spark.createDataFrame([(1, "a", "f1"), (2, "b", "f1"), (3, "c", "f1")], "k long, v string, file string")
+    table = str(tmp_path / "table")
+    merge.upsert(spark, table, rows, "k", "file")
+    # What a merge leaves behind when it stops before it is complete.
+    rows.where("k = 1").write.parquet(f"{table}/_data/v1-stopped")
+    assert merge.read_current(spark, table).count() == 3
+    later = spark.createDataFrame([(1, "A", "f2")], rows.schema)
+    assert sorted(r.v for r in merge.upsert(spark, table, later, "k", "file").collect()) == ["A", "b", "c"]
+
+    log = str(tmp_path / "log")
+    changelog_writer(log)(spark.createDataFrame([(1, 10)], "k long, v long"), 0)
+    spark.createDataFrame([(1, -1)], "k long, v long").write.parquet(f"{log}/_snapshots/_data/v0-stopped")
+    assert [tuple(r) for r in read_changelog_table(spark, log, ["k"]).collect()] == [(1, 10)]
+    assert compact_changelog(spark, log, ["k"]) == 0
+    assert [tuple(r) for r in read_changelog_table(spark, log, ["k"]).collect()] == [(1, 10)]
