@@ -104,6 +104,15 @@ class FeatureEncoderModel:
     assembler: VectorAssembler
     width: int
 
+    def feature_names(self) -> list[tuple[str, str | None]]:
+        """``(column, category)`` of every entry of the feature vector; the category is None for numeric columns."""
+        names: list[tuple[str, str | None]] = [(c, None) for c in self.numeric]
+        models = self.indexer if isinstance(self.indexer, list) else [self.indexer] if self.indexer else []
+        labels = [list(x) for m in models for x in m.labelsArray]
+        for column, values, size in zip(self.categories, labels, self.sizes):
+            names += [(column, value) for value in values[: size - 1]]
+        return names
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = df
         if self.indexer is not None:

@@ -251,8 +251,8 @@ class TablePreparer:
 
 def nonzero_entries(vector_col: str) -> F.Column:
     """A vector as array<struct<index int, value double>> of its non-zero entries."""
-    from pyspark.ml.functions import vector_to_array
-
-    arr = vector_to_array(F.col(vector_col), "float64")
-    pairs = F.transform(arr, lambda x, i: F.struct(i.alias("index"), x.alias("value")))
+    parts = F.unwrap_udt(vector_col)
+    # A sparse vector (type 0) holds its indices; a dense one has a value for each.
+    indices = F.when(parts["type"] == 0, parts["indices"]).otherwise(F.sequence(F.lit(0), F.size(parts["values"]) - 1))
+    pairs = F.zip_with(indices, parts["values"], lambda i, x: F.struct(i.alias("index"), x.alias("value")))
     return F.filter(pairs, lambda s: s["value"] != 0)

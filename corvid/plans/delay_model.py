@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from corvid.plans.flights import (
     raw_flights,
 )
 from corvid.session import new_work_dir
-from corvid.sources.flights import FLIGHT_DROP_LIST, load_flight_files
+from corvid.sources.flights import FLIGHT_DROP_LIST, load_flight_deliveries, load_flight_files, with_flight_id
 from corvid.sources.sinks import write_csv
 
 # Casts of the delay job: these columns are read as int or double before preparation.
@@ -50,6 +51,27 @@ class DelayJobResult:
     cov_corr: DataFrame
     prepared: PreparedTable
     typed: DataFrame
+    model: LinearRegressionModel
+
+    def coefficients(self) -> DataFrame:
+        """``feature, category, coefficient`` of the fitted model, the intercept first.
+
+        A numeric column has one row without a category; a text column has one
+        row per category except its last, whose rows the intercept stands for.
+        """
+        values = [float(c) for c in self.model.coefficients.toArray()]
+        rows = [("(intercept)", None, float(self.model.intercept))]
+        rows += [(name, category, c) for (name, category), c in zip(self.prepared.encoder.feature_names(), values)]
+        return self.metrics.sparkSession.createDataFrame(rows, "feature string, category string, coefficient double")
+
+    def predict(self, flights: DataFrame) -> DataFrame:
+        """``flights``, typed as in the job, prepared and with a ``prediction`` of the arrival delay.
+
+        The flight's own arrival delay is not needed. Categories that the fit did
+        not see are an error unless the job was run with ``fit_on_training_rows``.
+        """
+        unlabelled = flights.withColumn(TARGET, F.lit(None).cast("double"))
+        return self.model.transform(self.prepared.transform(unlabelled)).drop(TARGET)
 
     def correlation_report(self) -> DataFrame:
         """Correlation of each numeric feature with the target on the cleaned
@@ -142,6 +164,7 @@ def run_delay_model_job(
             cov_corr=spark.read.parquet(f"{output_dir}/target_cov_corr"),
             prepared=prepared,
             typed=typed,
+            model=model,
         )
     finally:
         if cache_input:
@@ -156,9 +179,15 @@ def delay_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_delay_model_job(spark, raw_flights(spark, tables_dir), new_work_dir(spark, "delay_model")).metrics
 
 
-def delay_model_job_from_files(spark: SparkSession, delivery_dir: str, output_dir: str, fmt: str = "csv") -> DelayJobResult:
-    """The whole job over a folder of delivered files (bzip2 CSV by default)."""
-    return run_delay_model_job(spark, load_flight_files(spark, delivery_dir, fmt), output_dir)
+def delay_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted delay model as a table: the intercept and one coefficient per feature."""
+    flights = raw_flights(spark, tables_dir)
+    return run_delay_model_job(spark, flights, new_work_dir(spark, "delay_model")).coefficients()
+
+
+def delay_model_job_from_files(spark: SparkSession, delivery_dir: str, output_dir: str) -> DelayJobResult:
+    """The whole job over a folder of bzip2 CSV deliveries with the 29 flight columns."""
+    return run_delay_model_job(spark, with_flight_id(load_flight_deliveries(spark, delivery_dir)), output_dir)
 
 
 def run_cv_job(

@@ -8,6 +8,8 @@ flight files. Numbers that arrive as text are read with the cast rule of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from corvid.functions.casts import cast_columns, integer_or_null, number_or_null
 from corvid.functions.hashing import key_uniform
 from corvid.operators import merge, stats
 from corvid.operators.ranking import top_k, with_positions
+from corvid.operators.sets import union_all
 from corvid.session import new_work_dir
 from corvid.sources.flights import FLIGHT_NUMERIC_CASTS, FLIGHT_SCHEMA
 from corvid.sources.sinks import write_json_partitioned, write_parquet
@@ -52,6 +55,17 @@ def flight_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast_flight_table(spark, tables_dir)
 
 
+def typed_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Delivered records with the columns that jobs compute with as numbers; all other text is kept as it is."""
+    casts = {**dict.fromkeys(["DepTime", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "ArrDelay", "DepDelay"], "double"), "Distance": "int"}
+    return cast_columns(deliveries, casts)
+
+
+def stacked_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
+    """Extracts of flights whose columns may be numbers in one and text in another, as one table typed like flights."""
+    return union_all(extracts).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA])
+
+
 def monthly_delay_summary(flights: DataFrame) -> DataFrame:
     """Per (Year, Month): mean arrival and departure delay and total distance, ordered."""
     return (
@@ -180,7 +194,7 @@ def filter_compare(spark: SparkSession, tables_dir: str, min_delay: float = 15.0
 
 
 def select_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Role of each cast column by its type: key, numeric or category."""
+    """Role of each cast column of the stored table by its type: key, numeric or category."""
     from corvid.operators.profile import column_roles
 
     flights = cast_flight_table(spark, tables_dir)

@@ -9,6 +9,7 @@ folder with no delivery file is an error, not an empty table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corvid.sources.schema import flat_schema
@@ -55,6 +56,13 @@ FLIGHT_DROP_LIST = [
 FLIGHT_KEYS = ["flight_id", "source_file"]
 
 
+# The columns that deliveries hold: all but the record key and the file name.
+DELIVERY_SCHEMA = StructType([f for f in FLIGHT_SCHEMA if f.name not in FLIGHT_KEYS])
+
+# What tells one scheduled flight from another in a delivery.
+FLIGHT_IDENTITY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest", "CRSDepTime"]
+
+
 class NoInputFilesError(FileNotFoundError):
     """Raised when a delivery folder holds no input file."""
 
@@ -96,3 +104,21 @@ def load_flight_files(
             raise NoInputFilesError(f"no delivered flight file in {path}")
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unknown delivery format {fmt!r}")
+
+
+def load_flight_deliveries(spark: SparkSession, path: str, file_glob: str = "*.bz2") -> DataFrame:
+    """Deliveries as the carrier sends them: the 29 flight columns, with ``source_file`` from the file's name.
+
+    Raises :class:`NoInputFilesError` when no file matches; a file whose header
+    differs from the 29 columns fails the read.
+    """
+    deliveries = load_flight_files(spark, path, "csv", file_glob, DELIVERY_SCHEMA)
+    return deliveries.select("*", F.col("_metadata.file_name").alias("source_file"))
+
+
+def with_flight_id(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` with ``flight_id``, a hash of the columns that identify a scheduled flight.
+
+    Repeats and later deliveries of a flight get the same key.
+    """
+    return deliveries.select(F.xxhash64(*FLIGHT_IDENTITY).alias("flight_id"), "*")

@@ -133,7 +133,18 @@ def test_text_repartition_export_two_files(spark, sf001):
 def test_delay_job_from_bzip2_files(spark, tmp_path, sf0001):
     raw = flights.raw_flights(spark, sf0001)
     files = str(tmp_path / "delivered")
-    write_csv(raw, files, compression="bzip2")
+    write_csv(raw.drop("flight_id", "source_file"), files, compression="bzip2")
     result = delay_model.delay_model_job_from_files(spark, files, str(tmp_path / "out"))
     m = result.metrics.first()
     assert result.input_rows == raw.count() == m.n_train + m.n_test
+    coefficients = {(r.feature, r.category): r.coefficient for r in result.coefficients().collect()}
+    assert len(coefficients) == m.n_features + 1
+    assert 0.8 < coefficients["DepDelay", None] < 1.1
+    # New flights are scored without their arrival delay, as the coefficients say.
+    new = result.typed.limit(20)
+    scored = result.predict(new).collect()
+    assert len(scored) == 20
+    row = scored[0]
+    total = coefficients["(intercept)", None]
+    total += sum(c * (row[f] if k is None else row[f] == k) for (f, k), c in coefficients.items() if f != "(intercept)")
+    assert row.prediction == pytest.approx(total)
