@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 # Spark runs a process per core already; the library's own threads would only contend.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Pieces kept per worker process, about 200 bytes each; a full table is emptied and refilled.
-CACHED_PIECES = 400_000
+#: Pieces in each of the two generations that a worker process keeps, about 200 bytes each.
+CACHED_PIECES = 200_000
 #: Longer pieces are encoded each time, so that the table's memory stays bounded.
 CACHED_PIECE_CHARS = 64
 
@@ -46,6 +46,21 @@ _BYTE_CHARACTERS = _byte_characters()
 _SPACE = chr(_BYTE_CHARACTERS[0x20])
 
 
+class _Seen(dict):
+    """Ids of pieces seen before. A full table becomes the older one, where pieces in use are still found."""
+
+    older: dict[str, bytes] = {}
+
+    def find(self, piece: str) -> bytes | None:
+        found = self.get(piece)
+        return self.older.get(piece) if found is None else found
+
+    def make_room(self) -> None:
+        if len(self) > CACHED_PIECES:
+            self.older = dict(self)
+            self.clear()
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -55,8 +70,7 @@ class PieceEncoder:
         normalizer = self._tokenizer.normalizer
         self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._keeps_space = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
-        self._at_start: dict[str, bytes] = {}
-        self._after_space: dict[str, bytes] = {}
+        self._at_start, self._after_space = _Seen(), _Seen()
         self.vocabulary = self._tokenizer.get_vocab_size()
 
     def encode(self, text: str | None) -> bytes:
@@ -78,29 +92,29 @@ class PieceEncoder:
         self._learn(self._at_start, "", [piece], ids)
         return ids[0]
 
-    def _learn(self, known: dict[str, bytes], before: str, pieces: list[str], ids: list[bytes | None]) -> None:
+    def _learn(self, known: _Seen, before: str, pieces: list[str], ids: list[bytes | None]) -> None:
         """Fill the gaps in ``ids`` with those of pieces that follow ``before``, and keep them in ``known``."""
-        if len(known) > CACHED_PIECES:
-            known.clear()
+        known.make_room()
         at = -1
         for _ in range(ids.count(None)):
             at = ids.index(None, at + 1)
             piece = pieces[at]
-            ids[at] = known.get(piece) or self._piece(known, before, piece)
+            found = known.find(piece)
+            ids[at] = self._piece(known, before, piece) if found is None else found
             if 0 < len(piece) <= CACHED_PIECE_CHARS and not piece[0].isspace():
                 known[piece] = ids[at]
 
-    def _piece(self, known: dict[str, bytes], before: str, piece: str) -> bytes:
+    def _piece(self, known: _Seen, before: str, piece: str) -> bytes:
         word = piece.rstrip(_MARKS)
         if word.isalpha() and len(word) <= CACHED_PIECE_CHARS and (word.isascii() or max(word) < _BEYOND_LATIN):
-            ids = known.get(word)
+            ids = known.find(word)
             if ids is None:
                 ids = known[word] = self._word(before, word)
             return ids + self._started(piece[len(word) :]) if len(word) < len(piece) else ids
         lines = piece.split("\n")
         if len(lines) > 1 and piece.split() == lines:
             # A single line break between visible characters is a token, or nothing, of its own.
-            first = [known.get(lines[0])]
+            first = [known.find(lines[0])]
             self._learn(known, before, lines[:1], first)
             return self._started("\n").join([first[0], *map(self._started, lines[1:])])
         return array("I", self._tokenizer.encode(before + piece, add_special_tokens=False).ids).tobytes()
