@@ -17,8 +17,6 @@ from corvid.sources.sinks import write_csv, write_jdbc, write_json
 from corvid.sources.tables import SCHEMAS, read_table
 
 PEOPLE_COLUMNS = ["id", "name", "surname", "age", "country", "local_phone", "phone_code"]
-# Private in-memory database of this JVM; pass a real JDBC URL to use a server.
-EMBEDDED_JDBC_URL = "jdbc:derby:memory:corvid;create=true"
 
 
 def people(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +183,11 @@ def json_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = Fa
     return read_json(spark, out).select(*PEOPLE_COLUMNS)
 
 
-def jdbc_round_trip(spark: SparkSession, tables_dir: str, url: str = EMBEDDED_JDBC_URL, table: str = "PEOPLE") -> DataFrame:
-    """Overwrite a database table with the people and read it back by parallel id ranges."""
+def jdbc_round_trip(spark: SparkSession, tables_dir: str, url: str, table: str = "PEOPLE") -> DataFrame:
+    """Overwrite a database table with the people and read it back by parallel id ranges.
+
+    ``url`` names a database that every executor can reach.
+    """
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby:") else {}
     write_jdbc(people(spark, tables_dir), url, table, mode="overwrite", properties=props)
     back = read_jdbc(spark, url, table, partition_column="id", num_partitions=4, properties=props)

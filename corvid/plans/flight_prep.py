@@ -79,12 +79,17 @@ def flight_preparer(handle_unseen: str = "error") -> TablePreparer:
 
 def prepare_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the whole preparation on the cast flights and apply it: kept columns,
-    NULLs filled, plus the non-zero entries and width of the feature vector."""
+    NULLs filled, plus the non-zero entries and width of the feature vector.
+
+    Numeric columns that hardly correlate with the arrival delay are dropped
+    from the table after encoding; the feature vector still holds them.
+    """
     flights = cast_flight_table(spark, tables_dir)
     prepared = flight_preparer().fit(flights)
+    weak = {r["column"] for r in prepared.correlation_report(flights).where("dropped").collect()}
     out = prepared.transform(flights)
     return out.select(
-        *prepared.kept,
+        *[c for c in prepared.kept if c not in weak],
         F.lit(prepared.width).alias("n_features"),
         nonzero_entries("features").alias("features"),
     )
