@@ -3,12 +3,12 @@ file and database round trips of the ``people`` table."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.casts import integer_or_null
 from corvid.operators import profile
+from corvid.operators.aggregates import user_aggregate
 from corvid.operators.joins import lookup_join
 from corvid.operators.ranking import with_positions
 from corvid.session import new_work_dir
@@ -65,28 +65,15 @@ def group_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grouped_udaf_mean_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean age per country through a user-defined pandas aggregate.
-
-    The aggregate runs once per (country, input split), so no Python worker
-    ever holds more than one split's rows of a country, however large the
-    country is; the per-split means are then combined, weighted by their
-    counts, with built-in sums. The result equals :func:`group_avg`.
-    """
-
-    # The user aggregates are defined here so they travel to the workers by value.
-    def mean_of_ages(ages: pd.Series) -> float:
-        vals = ages.dropna()
-        return float(vals.mean()) if len(vals) else None
-
-    def count_of_ages(ages: pd.Series) -> int:
-        return int(ages.notna().sum())
-
-    user_mean = F.pandas_udf(mean_of_ages, "double")
-    user_count = F.pandas_udf(count_of_ages, "long")
-    ages = people(spark, tables_dir).select("country", age_years().alias("age"), F.spark_partition_id().alias("_split"))
-    partial = ages.groupBy("country", "_split").agg(user_mean("age").alias("m"), user_count("age").alias("k"))
-    return partial.groupBy("country").agg(
-        F.try_divide(F.sum(F.col("m") * F.col("k")), F.sum("k")).alias("average_age")
+    """Mean age per country through a user-defined aggregate; the result equals :func:`group_avg`."""
+    return user_aggregate(
+        people(spark, tables_dir).select("country", age_years().cast("double").alias("age")),
+        "country",
+        "age",
+        partial=lambda ages: (ages.sum(), ages.count()),
+        merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
+        finish=lambda state: state[0] / state[1] if state[1] else None,
+        name="average_age",
     )
 
 
