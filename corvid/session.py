@@ -7,6 +7,7 @@ every executor can reach. The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -41,6 +42,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/corvid/{purpose}-{uuid.uuid4().hex}"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where it lies here, as well as from their own paths."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Shuffle partition count configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
