@@ -88,7 +88,7 @@ def run_delay_model_job(
     max_iter: int = 10,
     reg_param: float = 0.3,
     elastic_net_param: float = 0.8,
-    cache_input: bool = False,
+    cache_input: bool = True,
     drop_unlabelled: bool = False,
     fit_on_training_rows: bool = False,
 ) -> DelayJobResult:
@@ -105,10 +105,9 @@ def run_delay_model_job(
     """
     from corvid.functions.casts import cast_columns
 
-    # With ``cache_input`` the cast table is cached for the passes below; without
-    # it every pass reads only the columns it needs from the columnar source,
-    # which costs less than holding all columns of a large table in executor
-    # memory. The assembled features are always kept for the model passes.
+    # With ``cache_input`` the cast columns are kept for the passes below, in memory
+    # as far as it goes and on disk beyond; without it every pass reads and casts
+    # its columns again. The assembled features are always kept for the model passes.
     # The input row count is observed while the monthly summary is computed,
     # so reporting it costs no extra pass.
     seen = Observation("delay_job_input")
@@ -174,7 +173,7 @@ def run_delay_model_job(
 def delay_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flight job over the delivered flight table; returns the metrics row.
 
-    Every pass reads only the columns it needs from the stored table.
+    The cast columns that the job uses are kept in executor memory and on disk for its passes.
     """
     return run_delay_model_job(spark, raw_flights(spark, tables_dir), new_work_dir(spark, "delay_model")).metrics
 
