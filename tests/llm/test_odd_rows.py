@@ -130,6 +130,21 @@ def test_vectors(spark):
     assert vector_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_crowds_of_near_vectors_that_link_to_each_other(spark, monkeypatch):
+    # Without the audit, so that the search alone has to find the links between the crowds.
+    monkeypatch.setattr(vector_duplicates, "AUDITED", 0)
+    random = np.random.default_rng(4)
+    middles = np.zeros((3, 16))
+    middles[[0, 1, 2], 0] = 1
+    middles[1, 1], middles[2, 2] = 0.18, 1
+    vectors = np.repeat(middles, 40, axis=0) + random.normal(scale=0.004, size=(120, 16))
+    table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicates(table).collect()}
+    assert found == {i: (n, 0 if i < 80 else 80) for i, n in enumerate(links)}
+
+
 def test_mixing(docs, nothing):
     found = mixing.mix_texts(docs).collect()
     assert len(found) == len(TEXTS) and all(0 < r.probability <= 1 for r in found)
