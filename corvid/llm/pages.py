@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -38,6 +39,11 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _CONTAINERS = frozenset("html head body header nav main article section div aside footer form ul ol table figure dialog details".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr td th caption figcaption blockquote pre hr address summary title".split())
 _ARTICLES = frozenset({"article", "main"})
+#: Elements that never hold an article, and those that only a page or an article has as parts.
+_BESIDE = frozenset("head nav aside footer dialog".split())
+_PARTS = _ARTICLES | frozenset("header nav aside footer".split())
+#: An element holds the page when the article text in it is this many times that beside it.
+WRAPPED_TEXT = 9
 #: Elements and words in class names that mark text around an article.
 _AROUND = frozenset(
     "head nav aside footer form dialog menu navbar navigation breadcrumb breadcrumbs sidebar ad ads advert adverts advertisement "
@@ -46,8 +52,13 @@ _AROUND = frozenset(
 )
 
 
+@lru_cache(maxsize=65_536)
 def _around(name: str) -> bool:
-    return not _AROUND.isdisjoint(re.split(r"[^a-z]+", name))
+    return _tag(name) not in ("html", "body") and not _AROUND.isdisjoint(re.split(r"[^a-z]+", name))
+
+
+def _tag(name: str) -> str:
+    return name.split(" ", 1)[0]
 
 
 def text_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -84,12 +95,61 @@ def text_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple(stack), text
 
 
-def _in_article(path: tuple[str, ...], slot: tuple[str, ...]) -> bool:
-    """Whether a block at ``path`` is text of the article in ``slot``, and not of something around it."""
+def _is_plain_form(name: str) -> bool:
+    """Whether an element is a form without a name that marks it, such as "login"."""
+    return _tag(name) == "form" and not _around("div" + name.removeprefix("form"))
+
+
+def _wrappers(chars: dict[tuple[str, ...], int], slot: tuple[str, ...] = ()) -> set[tuple[str, ...]]:
+    """Elements below ``slot`` that are named like something around an article but hold the page itself.
+
+    Themes name the outer element after the layout ("has-sidebar"), and some pages
+    are one form. ``chars`` has the characters of text directly in every element.
+    """
+    # A form with a page's parts in it is the page's.
+    parts = ((path, i) for path in chars for i, name in enumerate(path) if _tag(name) in _PARTS)
+    found = {path[: n + 1] for path, i in parts for n in range(len(slot), i) if _is_plain_form(path[n])}
+    while True:
+        beside, inside, alone = 0, Counter(), Counter()
+        tags: dict[tuple[str, ...], set[str]] = {}
+        for path, n in chars.items():
+            if path[: len(slot)] != slot:
+                continue
+            marked = [i for i in range(len(slot), len(path)) if _around(path[i]) and path[: i + 1] not in found]
+            if not marked:
+                beside += n * _in_article(path, slot, found)
+                continue
+            outer, below = path[: marked[0] + 1], {_tag(name) for name in path[marked[0] + 1 :]}
+            tags.setdefault(outer, set()).update(below, ["marked"] if len(marked) > 1 else [])
+            inside[outer] += n * below.isdisjoint(_BESIDE)
+            alone[outer] += n * (len(marked) == 1)
+        more = set()
+        for outer, below in tags.items():
+            if _tag(outer[-1]) in _BESIDE:
+                continue
+            form = _is_plain_form(outer[-1])
+            if (
+                "main" in below
+                or ("article" in below and inside[outer] > WRAPPED_TEXT * beside)
+                or ((form or "marked" in below or not _PARTS.isdisjoint(below)) and alone[outer] > WRAPPED_TEXT * beside)
+            ):
+                more.add(outer)
+        if not more:
+            return found
+        found |= more
+
+
+def _in_article(path: tuple[str, ...], slot: tuple[str, ...], wrappers: set[tuple[str, ...]]) -> bool:
+    """Whether a block at ``path`` is text of the article in ``slot``, and not of something around it.
+
+    What encloses the slot, or is one of the ``wrappers``, is not around the article, whatever its name.
+    """
     if path[: len(slot)] != slot:
         return False
-    inner = next((i for i, name in enumerate(path) if name.split(" ", 1)[0] in _ARTICLES), len(path))
-    return not any(_around(name) or (name.startswith("header") and i < inner) for i, name in enumerate(path))
+    inner = next((i for i, name in enumerate(path) if _tag(name) in _ARTICLES), len(path))
+    return not any(
+        (_around(path[i]) and path[: i + 1] not in wrappers) or (path[i].startswith("header") and i < inner) for i in range(len(slot), len(path))
+    )
 
 
 def main_text(html: str | None, slot: tuple[str, ...]) -> str:
@@ -97,7 +157,13 @@ def main_text(html: str | None, slot: tuple[str, ...]) -> str:
     blocks = list(text_blocks(html))
     if not any(path[: len(slot)] == slot for path, _ in blocks):
         slot = ()
-    return "\n".join(text for path, text in blocks if text and _in_article(path, slot))
+    wrappers: set[tuple[str, ...]] = set()
+    if not any(_tag(name) in _ARTICLES for name in slot):
+        chars: Counter = Counter()
+        for path, text in blocks:
+            chars[path] += len(text)
+        wrappers = _wrappers(chars, slot)
+    return "\n".join(text for path, text in blocks if text and _in_article(path, slot, wrappers))
 
 
 def _elements(pages: DataFrame) -> DataFrame:
@@ -126,16 +192,17 @@ def _article_slot(elements: pd.DataFrame) -> str:
     template = elements[(classes == 1) & (elements["pages"] >= TEMPLATE_SHARE * pages)]
     template = {tuple(p.split("\n")) for p in template["path"]}
     held: Counter = Counter()
-    for path, chars in zip(elements["path"], elements["chars"]):
-        path = tuple(path.split("\n"))
-        if _in_article(path, ()):
+    texts = {tuple(path.split("\n")): chars for path, chars in zip(elements["path"], elements["chars"])}
+    wrappers = _wrappers(texts)
+    for path, chars in texts.items():
+        if _in_article(path, (), wrappers):
             slot = next((path[:n] for n in range(len(path), 0, -1) if path[:n] in template), ())
             held[slot] += chars
-    named = {slot: n for slot, n in held.items() if n and any(s.split(" ", 1)[0] in _ARTICLES for s in slot)}
+    named = {slot: n for slot, n in held.items() if n and any(_tag(s) in _ARTICLES for s in slot)}
     if named:
         # The outermost article element of the fullest slot, so that its nested slots come with it.
         slot = max(sorted(named), key=named.get)
-        return "\n".join(slot[: 1 + next(i for i, s in enumerate(slot) if s.split(" ", 1)[0] in _ARTICLES)])
+        return "\n".join(slot[: 1 + next(i for i, s in enumerate(slot) if _tag(s) in _ARTICLES)])
     return "\n".join(max(sorted(held), key=held.get)) if held else ""
 
 

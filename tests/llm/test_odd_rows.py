@@ -117,6 +117,29 @@ def test_pages(spark):
     assert found == {1: "A & B\nOne two three\nFour", 2: "A & B\nOne two three\n4 < 5", 3: "", 4: "no markup", 5: ""}
 
 
+WRAPPED_PAGES = [
+    "<body class='has-sidebar'>{}</body>",
+    "<body class='page-{n} has-sidebar'><div id=page class='layout right-sidebar'>{}</div></body>",
+    "<body><a href='#page'>Skip</a><div id=page class='layout right-sidebar'>{}</div></body>",
+    "<body><form action='/'>{}</form></body>",
+    "<body><div class='with-sidebar'><form action='/'>{}</form></div></body>",
+]
+
+
+def test_pages_in_wrappers_named_after_what_is_around_articles(spark):
+    around = "<header>Site</header><nav>menu</nav>{}<div class=sidebar><p>more to read</div><div id=comments><p>first!</div><footer>f</footer>"
+    rows, expected = [], {}
+    for host, page in enumerate(WRAPPED_PAGES * 2):
+        article = "<article><h1>Title</h1><p>{}</article>" if host < len(WRAPPED_PAGES) else "<div class=text><h1>Title</h1><p>{}</div>"
+        for n in range(3):
+            text = f"Text number {n}" + " with many words" * 20
+            html = page.replace("{n}", str(n)).format(around.format(article.format(text)))
+            expected[len(rows)] = f"Title\n{text}"
+            rows.append((len(rows), f"http://host{host}/{n}", f"<html>{html}</html>"))
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.removeprefix("Skip\n") for r in found} == expected
+
+
 VECTORS = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.0], "a"), (3, [2.0, 0.01], "a"), (4, [0.0, 1.0], "a"), (5, [1.0, 0.0], "b"), (6, [0.0, 0.0], "a"), (7, None, "a"), (8, [1.0, None], "a"), (9, [float("nan"), 1.0], "a"), (20, [1.0, 0.0], None)]
 
 
