@@ -33,9 +33,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop the documents that count as toxic."""
     model = queries.toxicity_model(spark, sf_dir)
-    return _filtered(docs, lambda d: toxicity.score(d, model), "score < 0.5")
+    return _filtered(docs, lambda d: toxicity.score(d, model), f"score < {queries.TOXIC_SCORE}")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

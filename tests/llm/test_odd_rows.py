@@ -180,3 +180,9 @@ def test_pipeline_stages_keep_the_columns(spark, docs, nothing, sf001):
             table = stage(spark, table, sf001)
             assert table.columns == docs.columns
         assert {r.score for r in table.collect()} <= {"own"}
+
+
+def test_the_pipeline_drops_the_documents_predicted_toxic(spark, sf001):
+    docs = queries.read_table(spark, sf001, "documents")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic_documents(spark, docs, sf001).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in queries.document_toxicity(spark, sf001).where("predicted = 0").collect()}
