@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from corvid.llm.storage import stored
-from corvid.llm.vectors import matrix, top_candidates, usable_vectors
+from corvid.llm.vectors import by_length, matrix, top_candidates, usable_vectors
 
 CURVES = 3
 #: Dimensions of each projection and bits per dimension of its grid.
@@ -126,18 +127,22 @@ def nearest(table: DataFrame, is_query: str, k: int = 20, recall: float = 0.98)
 
     ``table`` has vec_id and embedding; ``is_query`` is an SQL condition on its
     rows. A query is not its own neighbour; ties go to the smaller vec_id.
-    Vectors without a direction take no part, and a query with fewer than ``k``
+    Vectors of different lengths are not compared, those without a direction take no part, and a query with fewer than ``k``
     other rows in reach gets them all. ``recall`` is the share of true
     neighbours that the window is measured to hold.
     """
     rows = stored(usable_vectors(table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")), "vectors")
+    found = [_nearest(some, is_query, k, recall) for some in by_length(rows)]
+    return reduce(DataFrame.union, found) if found else table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+
+def _nearest(rows: DataFrame, is_query: str, k: int, recall: float) -> DataFrame:
+    """``nearest`` among ``rows``, which have vectors of one length and are not empty."""
     total = rows.count()
     share = int(1_000_000 * min(1.0, SAMPLE_VECTORS / max(1, total)))
     sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1_000_000)) < share).toPandas()
     if sample.empty:
         sample = rows.limit(1).toPandas()
-    if sample.empty:
-        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     cells = max(LEAST_CELLS, min(total // BLOCK, SAMPLE_VECTORS // 10))
     curves = Curves.fit(matrix(sample["embedding"]), cells)
     rows = stored(_placed(rows, curves), "curve-cells")

@@ -14,6 +14,7 @@ every vector's number of links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from corvid.llm.components import connected_components
 from corvid.llm.storage import stored
-from corvid.llm.vectors import matrix, usable_vectors
+from corvid.llm.vectors import by_length, matrix, usable_vectors
 
 #: Neighbours below the threshold that are kept per vector, and those a local comparison takes in;
 #: as many again from the vector's own component.
@@ -222,20 +223,9 @@ def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     return stored(placed, "vector-components")
 
 
-def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``table`` (vec_id, embedding, label).
-
-    Vectors link when their labels are equal and their cosine is ``threshold``
-    or more. Copies are compared once and count as links of each other. Vectors
-    without a direction or a label link with nothing. One row of each component is kept,
-    the one with the smallest vec_id.
-    """
-    table = table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
-    usable = stored(usable_vectors(table.where("label is not null")), "labelled-vectors")
+def _linked(usable: DataFrame, threshold: float) -> DataFrame:
+    """``near_duplicates`` of rows (vec_id, embedding, label) with labels and vectors of one length."""
     rows = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    nothing = table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if rows.isEmpty():
-        return nothing
     placed = searched = rows.withColumn("component", F.col("id"))
     links = None
     # Every round but the last joins components, so the search ends.
@@ -252,5 +242,23 @@ def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
     counted = placed.join(_link_counts(placed, threshold), "id", "left")
     counted = counted.select("label", "embedding", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     linked = usable.join(counted, ["label", "embedding"]).select("vec_id", "n_links", F.col("component").alias("component_id"))
-    linked = linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
-    return linked.union(nothing.join(usable.select("vec_id"), "vec_id", "left_anti"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``table`` (vec_id, embedding, label).
+
+    Vectors link when their labels are equal and their cosine is ``threshold``
+    or more. Copies are compared once and count as links of each other. Vectors
+    of different lengths do not link, and those without a direction or a label link
+    with nothing. One row of each component is kept, the one with the smallest vec_id.
+    """
+    table = table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
+    usable = stored(usable_vectors(table.where("label is not null")), "labelled-vectors")
+    nothing = table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    compared = by_length(usable)
+    if not compared:
+        return nothing
+    linked = reduce(DataFrame.union, [_linked(some, threshold) for some in compared])
+    ids = reduce(DataFrame.union, [some.select("vec_id") for some in compared])
+    return linked.union(nothing.join(ids, "vec_id", "left_anti"))

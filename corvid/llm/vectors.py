@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
-    """Rows of ``table`` whose vector has a direction, all vectors of one length.
+    """Rows of ``table`` whose vector has a direction.
 
-    Left out are vectors that are null, empty, zero or hold a null or non-finite
-    component, and those shorter than the longest of the table.
+    Left out are vectors that are null, empty, zero or hold a null or non-finite component.
     """
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.where(finite & F.exists(values, lambda x: x != 0))
-    length = rows.agg(F.max(F.size(vector))).first()[0] or 0
-    return rows.where(F.size(vector) == length)
+    return table.where(finite & F.exists(values, lambda x: x != 0))
+
+
+def by_length(rows: DataFrame, vector: str = "embedding") -> list[DataFrame]:
+    """``rows`` as one table per length of vector, as only equally long ones compare.
+
+    A vector that is the only one of its length has none to compare with and is left out.
+    """
+    length = F.size(vector)
+    lengths = rows.groupBy(length.alias("length")).agg(F.count("*").alias("n")).where("n > 1").orderBy("length").collect()
+    return [rows.where(length == r["length"]) for r in lengths]
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:

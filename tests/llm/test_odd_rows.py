@@ -140,13 +140,13 @@ def test_pages_in_wrappers_named_after_what_is_around_articles(spark):
     assert {r.page_id: r.text.removeprefix("Skip\n") for r in found} == expected
 
 
-VECTORS = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.0], "a"), (3, [2.0, 0.01], "a"), (4, [0.0, 1.0], "a"), (5, [1.0, 0.0], "b"), (6, [0.0, 0.0], "a"), (7, None, "a"), (8, [1.0, None], "a"), (9, [float("nan"), 1.0], "a"), (20, [1.0, 0.0], None)]
+VECTORS = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.0], "a"), (3, [2.0, 0.01], "a"), (4, [0.0, 1.0], "a"), (5, [1.0, 0.0], "b"), (6, [0.0, 0.0], "a"), (7, None, "a"), (8, [1.0, None], "a"), (9, [float("nan"), 1.0], "a"), (20, [1.0, 0.0], None), (21, [1.0, 0.0, 0.0], "a")]
 
 
 def test_vectors(spark):
     table = spark.createDataFrame(VECTORS, "vec_id long, embedding array<double>, label string")
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_duplicates.near_duplicates(table).collect()}
-    assert found == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), **{i: (0, i, True) for i in (4, 5, 6, 7, 8, 9, 20)}}
+    assert found == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), **{i: (0, i, True) for i in (4, 5, 6, 7, 8, 9, 20, 21)}}
     near = neighbours.nearest(table, "vec_id in (1, 7)", k=3).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in near] == [(1, 1, 3), (1, 2, 2), (1, 3, 5)]
     assert neighbours.nearest(table.limit(0), "true").count() == 0
