@@ -102,11 +102,11 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_token
     names = ["doc_id", "start", "length", "loss_tokens", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer_path).encode
+        encode_all = encoder(tokenizer_path).encode_all
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = ids_of(text) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1).to_pylist())):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, max_tokens):
                     length = min(max_tokens, total - start)

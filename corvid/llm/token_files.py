@@ -124,9 +124,9 @@ def token_table(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer_path).encode
+        encode_all = encoder(tokenizer_path).encode_all
         for batch in batches:
-            ids = [ids_of(text) + end for text in batch.column(1).to_pylist()]
+            ids = [ids + end for ids in encode_all(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))

@@ -1,9 +1,10 @@
 """Token ids of whole texts from a public tokenizer file.
 
 The byte-level tokenizers read here never form a token across a space that
-precedes a visible character, so a text is cut there and the ids of each piece
-are looked up in a table that the worker process keeps. Only pieces not seen
-before go through the tokenizer. The ids are those of encoding the whole text.
+precedes a visible character, so texts are cut there. The distinct pieces of a
+batch are looked up in a table that the worker process keeps, and only pieces
+not seen before go through the tokenizer. The ids are those of encoding the
+whole text.
 """
 
 from __future__ import annotations
@@ -11,19 +12,25 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Spark runs a process per core already; the library's own threads would only contend.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Pieces in each of the two generations that a worker process keeps, about 200 bytes each.
-CACHED_PIECES = 200_000
+#: Pieces that a worker process keeps before it starts afresh, about 200 bytes each.
+CACHED_PIECES = 500_000
 #: Longer pieces are encoded each time, so that the table's memory stays bounded.
 CACHED_PIECE_CHARS = 64
+#: Characters of text encoded together; a longer text is encoded alone.
+BATCH_CHARS = 4_000_000
 
-_SPACES = re.compile(r" \s")
+_SPACES = re.compile(r" (?!\S)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: Marks that never join a word before them in one token.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -44,91 +51,146 @@ def _byte_characters() -> dict[int, int]:
 
 _BYTE_CHARACTERS = _byte_characters()
 _SPACE = chr(_BYTE_CHARACTERS[0x20])
-
-
-class _Seen(dict):
-    """Ids of pieces seen before. A full table becomes the older one, where pieces in use are still found."""
-
-    older: dict[str, bytes] = {}
-
-    def find(self, piece: str) -> bytes | None:
-        found = self.get(piece)
-        return self.older.get(piece) if found is None else found
-
-    def make_room(self) -> None:
-        if len(self) > CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
+#: Bytes of letters beyond ASCII that other characters stand for, each with its character.
+_HIDDEN = [(chr(b), chr(c)) for b, c in _BYTE_CHARACTERS.items() if b >= 0x80 and b != c]
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str):
+    With ``plain`` the strings of special tokens inside texts are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = plain
         self._model = self._tokenizer.model
         normalizer = self._tokenizer.normalizer
         self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._keeps_space = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
-        self._at_start, self._after_space = _Seen(), _Seen()
         self.vocabulary = self._tokenizer.get_vocab_size()
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one text; none for a null or empty one."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        ids = [*map(self._after_space.get, rest)]
-        if None in ids:
-            if _SPACES.search(text):
-                first, *rest = _BEFORE_WORD.split(text)
-                ids = [*map(self._after_space.get, rest)]
-            self._learn(self._after_space, " ", rest, ids)
-        return self._started(first) + b"".join(ids)
-
-    def _started(self, piece: str) -> bytes:
-        """Ids of a piece that no space precedes."""
-        ids = [self._at_start.get(piece)]
-        self._learn(self._at_start, "", [piece], ids)
-        return ids[0]
-
-    def _learn(self, known: _Seen, before: str, pieces: list[str], ids: list[bytes | None]) -> None:
-        """Fill the gaps in ``ids`` with those of pieces that follow ``before``, and keep them in ``known``."""
-        known.make_room()
-        at = -1
-        for _ in range(ids.count(None)):
-            at = ids.index(None, at + 1)
-            piece = pieces[at]
-            found = known.find(piece)
-            ids[at] = self._piece(known, before, piece) if found is None else found
-            if 0 < len(piece) <= CACHED_PIECE_CHARS and not piece[0].isspace():
-                known[piece] = ids[at]
-
-    def _piece(self, known: _Seen, before: str, piece: str) -> bytes:
-        word = piece.rstrip(_MARKS)
-        if word.isalpha() and len(word) <= CACHED_PIECE_CHARS and (word.isascii() or max(word) < _BEYOND_LATIN):
-            ids = known.find(word)
-            if ids is None:
-                ids = known[word] = self._word(before, word)
-            return ids + self._started(piece[len(word) :]) if len(word) < len(piece) else ids
-        lines = piece.split("\n")
-        if len(lines) > 1 and piece.split() == lines:
+        self._forget()
+
+    def _forget(self) -> None:
+        # The ids of all known pieces lie end to end; a table gives each piece its number.
+        self._at_start: dict[str, int] = {}
+        self._after_space: dict[str, int] = {}
+        self._ids, self._ends = array("I"), array("q", [0])
+        self._long: list[tuple[dict[str, int], str]] = []
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text; none for a null or empty one."""
+        found, first, size = [], 0, 0
+        for last, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size > BATCH_CHARS or last == len(texts):
+                found += self._encode([t or "" for t in texts[first:last]])
+                first, size = last, 0
+        return found
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if len(self._after_space) + len(self._at_start) > CACHED_PIECES:
+            self._forget()
+        # A space before another one, or at the end, is no place to cut.
+        spaced = np.array([bool(_SPACES.search(t)) for t in texts])
+        order = np.argsort(spaced, kind="stable")
+        kind = pa.list_(pa.large_string())
+        even = pc.split_pattern(pa.array([texts[i] for i in order[: len(texts) - spaced.sum()]], pa.large_string()), " ")
+        odd = pa.array([_BEFORE_WORD.split(texts[i]) for i in np.flatnonzero(spaced)], kind)
+        rows = pa.concat_arrays([even.cast(kind), odd])
+
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy())])
+        pieces = rows.flatten()
+        is_first = np.zeros(len(pieces), dtype=bool)
+        is_first[starts[:-1]] = True
+        place = np.empty(len(pieces), dtype=np.int64)
+        for known, before, chosen in ((self._at_start, "", is_first), (self._after_space, " ", ~is_first)):
+            distinct = pieces.filter(pa.array(chosen)).dictionary_encode()
+            names = distinct.dictionary.to_pylist()
+            self._learn(known, before, names)
+            numbers = np.fromiter(map(known.__getitem__, names), np.int64, len(names))
+            place[chosen] = numbers[distinct.indices.to_numpy()]
+        for known, piece in self._long:
+            known.pop(piece, None)
+        self._long.clear()
+
+        ends = np.frombuffer(self._ends, np.int64)
+        sizes = np.diff(ends)[place]
+        upto = np.cumsum(sizes)
+        ids = np.frombuffer(self._ids, np.uint32)[np.repeat(ends[place] - upto + sizes, sizes) + np.arange(upto[-1])]
+        data = ids.astype("<u4", copy=False).tobytes()
+        cuts = np.concatenate([[0], upto])[starts] * 4
+        found = [b""] * len(texts)
+        for i, first, last in zip(order.tolist(), cuts.tolist(), cuts[1:].tolist()):
+            found[i] = data[first:last]
+        return found
+
+    def _learn(self, known: dict[str, int], before: str, pieces: list[str]) -> None:
+        """Number the ``pieces``, which follow ``before``, in ``known``, and keep their ids."""
+        new = [p for p in pieces if p not in known]
+        self._learn_words(known, before, [p for p in new if self._is_run(p)])
+        new = [p for p in new if p not in known]
+        words = [p.rstrip(_MARKS) for p in new]
+        runs = {w for w in {*words} if self._is_run(w)}
+        self._learn_words(known, before, [w for w in runs if w not in known])
+        tails = {p[len(w) :] for p, w in zip(new, words) if w in runs}
+        if tails:
+            self._learn(self._at_start, "", [*tails])
+        lines = {}
+        for piece, word in zip(new, words):
+            if word in runs:
+                self._add(known, piece, self._of(known, word) + self._of(self._at_start, piece[len(word) :]))
+            elif "\n" in piece and piece.split() == (parts := piece.split("\n")):
+                lines[piece] = parts
+            else:
+                ids = self._tokenizer.encode(before + piece, add_special_tokens=False).ids if before or piece else []
+                self._add(known, piece, array("I", ids))
+        if lines:
             # A single line break between visible characters is a token, or nothing, of its own.
-            first = [known.find(lines[0])]
-            self._learn(known, before, lines[:1], first)
-            return self._started("\n").join([first[0], *map(self._started, lines[1:])])
-        return array("I", self._tokenizer.encode(before + piece, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, before: str, word: str) -> bytes:
-        text = word.lower() if self._lowers else word
+            self._learn(known, before, [*{parts[0] for parts in lines.values()}])
+            self._learn(self._at_start, "", [*{"\n", *(line for parts in lines.values() for line in parts[1:])}])
+            between = self._of(self._at_start, "\n")
+            for piece, (first, *others) in lines.items():
+                ids = self._of(known, first)
+                for line in others:
+                    ids += between + self._of(self._at_start, line)
+                self._add(known, piece, ids)
+
+    def _add(self, known: dict[str, int], piece: str, ids: array) -> None:
+        if len(piece) > CACHED_PIECE_CHARS:
+            self._long.append((known, piece))
+        known[piece] = len(self._ends) - 1
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+
+    def _of(self, known: dict[str, int], piece: str) -> array:
+        number = known[piece]
+        return self._ids[self._ends[number] : self._ends[number + 1]]
+
+    def _is_run(self, word: str) -> bool:
+        """Whether the tokenizer takes ``word`` as one run of letters, in lower case too if it uses that."""
+        if not word.isalpha() or len(word) > CACHED_PIECE_CHARS:
+            return False
+        return word.isascii() or (max(word) < _BEYOND_LATIN and (not self._lowers or word.lower().isalpha()))
+
+    def _learn_words(self, known: dict[str, int], before: str, words: list[str]) -> None:
+        text = " ".join(words)
+        if self._lowers:
+            text = text.lower()
         if not text.isascii():
-            text = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            text = text.encode().decode("latin-1")
+            for hidden, shown in _HIDDEN:
+                text = text.replace(hidden, shown)
         if before and self._keeps_space:
-            text = _SPACE + text
-        return array("I", [t.id for t in self._model.tokenize(text)]).tobytes()
+            text = _SPACE + text.replace(" ", " " + _SPACE)
+        known.update(zip(words, range(len(self._ends) - 1, len(self._ends) - 1 + len(words))))
+        tokenize, ids, ends = self._model.tokenize, self._ids, self._ends
+        for word in text.split(" ") if words else []:
+            ids.extend([t.id for t in tokenize(word)])
+            ends.append(len(ids))
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, plain: bool = False) -> PieceEncoder:
     """The encoder of a tokenizer file, loaded once per worker process."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, plain)
