@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import language, mixing, neighbours, packing, pages, sharding, simhash, token_files, toxicity, vector_duplicates
+from corvid.llm import (
+    alignment,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    vector_duplicates,
+)
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
 from corvid.session import new_work_dir
@@ -144,3 +156,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = mixing.mix_texts(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None) -> DataFrame:
+    """How the tokens of every document line up under a byte-level and a SentencePiece tokenizer.
+
+    One row per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256.
+    """
+    tokenizer_a, tokenizer_b = tokenizer_a or tokenizer_file("byte_bpe_50k.json"), tokenizer_b or tokenizer_file("piece_bpe_32k.model")
+    return alignment.align(read_table(spark, tables_dir, "documents"), tokenizer_a, tokenizer_b)

@@ -55,20 +55,16 @@ _SPACE = chr(_BYTE_CHARACTERS[0x20])
 _HIDDEN = [(chr(b), chr(c)) for b, c in _BYTE_CHARACTERS.items() if b >= 0x80 and b != c]
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+class PieceTable:
+    """Encodes texts to little-endian unsigned 32-bit ids, each distinct piece once.
 
-    With ``plain`` the strings of special tokens inside texts are ordinary text.
+    Subclasses say where texts may be cut and encode the pieces.
     """
 
-    def __init__(self, path: str, plain: bool = False):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = plain
-        self._model = self._tokenizer.model
-        normalizer = self._tokenizer.normalizer
-        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self._keeps_space = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
-        self.vocabulary = self._tokenizer.get_vocab_size()
+    #: Matches in texts that hold a space where no cut may be, and the cuts of such texts.
+    no_cut, cut = _SPACES, _BEFORE_WORD
+
+    def __init__(self) -> None:
         self._forget()
 
     def _forget(self) -> None:
@@ -92,11 +88,11 @@ class PieceEncoder:
         if len(self._after_space) + len(self._at_start) > CACHED_PIECES:
             self._forget()
         # A space before another one, or at the end, is no place to cut.
-        spaced = np.array([bool(_SPACES.search(t)) for t in texts])
+        spaced = np.array([bool(self.no_cut.search(t)) for t in texts])
         order = np.argsort(spaced, kind="stable")
         kind = pa.list_(pa.large_string())
         even = pc.split_pattern(pa.array([texts[i] for i in order[: len(texts) - spaced.sum()]], pa.large_string()), " ")
-        odd = pa.array([_BEFORE_WORD.split(texts[i]) for i in np.flatnonzero(spaced)], kind)
+        odd = pa.array([self.cut.split(texts[i]) for i in np.flatnonzero(spaced)], kind)
         rows = pa.concat_arrays([even.cast(kind), odd])
 
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy())])
@@ -127,6 +123,37 @@ class PieceEncoder:
 
     def _learn(self, known: dict[str, int], before: str, pieces: list[str]) -> None:
         """Number the ``pieces``, which follow ``before``, in ``known``, and keep their ids."""
+        raise NotImplementedError
+
+    def _add(self, known: dict[str, int], piece: str, ids: array) -> None:
+        if len(piece) > CACHED_PIECE_CHARS:
+            self._long.append((known, piece))
+        known[piece] = len(self._ends) - 1
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+
+    def _of(self, known: dict[str, int], piece: str) -> array:
+        number = known[piece]
+        return self._ids[self._ends[number] : self._ends[number + 1]]
+
+
+class PieceEncoder(PieceTable):
+    """Ids of a byte-level tokenizer file.
+
+    With ``plain`` the strings of special tokens inside texts are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = plain
+        self._model = self._tokenizer.model
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._keeps_space = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
+        self.vocabulary = self._tokenizer.get_vocab_size()
+
+    def _learn(self, known: dict[str, int], before: str, pieces: list[str]) -> None:
         new = [p for p in pieces if p not in known]
         self._learn_words(known, before, [p for p in new if self._is_run(p)])
         new = [p for p in new if p not in known]
@@ -156,17 +183,6 @@ class PieceEncoder:
                     ids += between + self._of(self._at_start, line)
                 self._add(known, piece, ids)
 
-    def _add(self, known: dict[str, int], piece: str, ids: array) -> None:
-        if len(piece) > CACHED_PIECE_CHARS:
-            self._long.append((known, piece))
-        known[piece] = len(self._ends) - 1
-        self._ids.extend(ids)
-        self._ends.append(len(self._ids))
-
-    def _of(self, known: dict[str, int], piece: str) -> array:
-        number = known[piece]
-        return self._ids[self._ends[number] : self._ends[number + 1]]
-
     def _is_run(self, word: str) -> bool:
         """Whether the tokenizer takes ``word`` as one run of letters, in lower case too if it uses that."""
         if not word.isalpha() or len(word) > CACHED_PIECE_CHARS:
@@ -194,3 +210,11 @@ class PieceEncoder:
 def encoder(path: str, plain: bool = False) -> PieceEncoder:
     """The encoder of a tokenizer file, loaded once per worker process."""
     return PieceEncoder(path, plain)
+
+
+def byte_lengths(path: str) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer file stands for."""
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    lengths[[*vocabulary.values()]] = [*map(len, vocabulary)]
+    return lengths
