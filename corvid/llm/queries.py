@@ -23,6 +23,7 @@ from corvid.llm import (
     token_files,
     toxicity,
     vector_duplicates,
+    warc,
 )
 from corvid.llm.storage import read_table, stored
 from corvid.llm.tokens import encoder
@@ -165,3 +166,25 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_a: str | N
     """
     tokenizer_a, tokenizer_b = tokenizer_a or tokenizer_file("byte_bpe_50k.json"), tokenizer_b or tokenizer_file("piece_bpe_32k.model")
     return alignment.align(read_table(spark, tables_dir, "documents"), tokenizer_a, tokenizer_b)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, segment_bytes: int = 65_536) -> DataFrame:
+    """Write all web pages to archives, pages with one payload once, and describe what is read back.
+
+    One row per page: page_id, payload_bytes, payload_digest, record_type and
+    refers_to, the page that has the payload of a revisit.
+    """
+    path = new_work_dir(spark, "web-archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path, segment_bytes)
+    found = warc.read_archives(spark, path, payloads=False).withColumn("page_id", F.split("record_id", ":")[2].try_cast("long"))
+    found = stored(found, "archived-records")
+    responses = found.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias("response"), F.col("payload_bytes").alias("response_bytes")
+    )
+    return found.join(responses, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("payload_bytes", "response_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("response").alias("refers_to"),
+    )
