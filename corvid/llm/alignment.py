@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.llm.storage import stored
-from corvid.llm.tokens import BATCH_CHARS, PieceTable, byte_lengths, encoder
+from corvid.llm.tokens import PieceTable, byte_lengths, encoder
 
 #: Tokens of A after which a long text is continued in a lane of its own, if a token of B ends there too.
 LANE_TOKENS = 256
+#: Characters of text aligned together; a longer text is aligned alone.
+BATCH_CHARS = 1_500_000
 
 _DIGEST = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _COLUMNS = [c.split() for c in _DIGEST.split(", ")]
