@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from corvid.functions.hashing import key_uniform
 
 
+#: Features that the normal equations are solved for; wider vectors take an iterative solver.
+MOST_NORMAL_FEATURES = 4096
+
+
+def solver_for(width: int) -> str:
+    """The solver for feature vectors of ``width`` entries."""
+    return "normal" if width <= MOST_NORMAL_FEATURES else "l-bfgs"
+
+
 def linear_regression(
     label: str,
     features: str = "features",

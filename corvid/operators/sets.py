@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -48,3 +49,29 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
             yield fn(pdf)
 
     return df.mapInPandas(apply, schema)
+
+
+def group_expander(step: Callable[[Any, Row | None], tuple[Any, Iterable[tuple]]], schema: StructType | str):
+    """A table function that turns the ordered rows of each group into any number of rows.
+
+    ``step`` gets its own state (None at first) and the next row of the group,
+    or None after the last one, and returns the new state and the rows to put
+    out. A group is read as a stream, so only the state is held in memory.
+
+    Call the result on ``df.asTable().partitionBy(...).orderBy(...)``, or register
+    it with ``spark.udtf.register`` and call it from SQL on a
+    ``TABLE(...) PARTITION BY ... ORDER BY ...`` argument.
+    """
+
+    class Expander:
+        def __init__(self) -> None:
+            self.state = None
+
+        def eval(self, row: Row) -> Iterator[tuple]:
+            self.state, found = step(self.state, row)
+            yield from found
+
+        def terminate(self) -> Iterator[tuple]:
+            yield from step(self.state, None)[1]
+
+    return F.udtf(Expander, returnType=schema)

@@ -8,11 +8,12 @@ frequent word costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.text import space_tokens, whitespace_tokens
 from corvid.operators.ranking import top_k
+from corvid.operators.sets import group_expander
 from corvid.session import new_work_dir
 from corvid.sources.readers import read_text
 from corvid.sources.sinks import write_text
@@ -93,6 +94,36 @@ def split_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
+
+
+def paragraph_step(state: dict | None, line: Row | None) -> tuple[dict, list[tuple]]:
+    """Collects the lines of a paragraph; a blank line, or the end of the book, puts it out."""
+    state = state or {"paragraphs": 0, "lines": []}
+    lines = state["lines"]
+    if line is not None and (line.value or "").strip(" \t"):
+        lines.append(line)
+        return state, []
+    if not lines:
+        return state, []
+    number = state["paragraphs"] + 1
+    text = "\n".join(row.value for row in lines)
+    return {"paragraphs": number, "lines": []}, [(lines[0].book_id, number, lines[0].line_id, len(lines), text)]
+
+
+def book_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each book put together into paragraphs, by a table function that SQL calls.
+
+    One row per run of lines that aren't blank: book_id, its number in the book,
+    first_line_id, lines and text.
+    """
+    columns = "book_id int, paragraph int, first_line_id bigint, lines int, text string"
+    spark.udtf.register("paragraphs", group_expander(paragraph_step, columns))
+    return spark.sql(
+        "SELECT * FROM paragraphs(TABLE(SELECT * FROM {lines}) PARTITION BY book_id ORDER BY (line_no, line_id))",
+        lines=book_lines(spark, tables_dir),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 BOOK_TOKENS_SQL = """
@@ -124,3 +155,12 @@ SELECT book_id, word, count, books,
        count * ln(((SELECT count(DISTINCT book_id) FROM book_lines) + 1) / (books + 1)) AS weight
 FROM c JOIN b USING (word)
 """
+
+BOOK_PARAGRAPHS_SQL = r"""
+WITH l AS (SELECT *, regexp_full_match(value, '[ \t]*') AS blank FROM book_lines),
+     g AS (SELECT *, count(*) FILTER (blank) OVER (PARTITION BY book_id ORDER BY line_no, line_id) AS run FROM l)
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY run) AS INTEGER) AS paragraph,
+       arg_min(line_id, (line_no, line_id)) AS first_line_id, CAST(count(*) AS INTEGER) AS lines,
+       string_agg(value, chr(10) ORDER BY line_no, line_id) AS text
+FROM g WHERE NOT blank GROUP BY book_id, run
+"""

@@ -10,12 +10,14 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.functions.casts import cast_columns
 from corvid.functions.hashing import key_uniform
 from corvid.operators import models, profile, stats
 from corvid.operators.cleaning import numeric_columns
 from corvid.operators.features import assemble, category_index_table, one_hot_index_table
 from corvid.operators.preparation import PreparedTable
 from corvid.operators.sampling import sample_about
+from corvid.operators.scoring import StoredModel, store_model
 from corvid.plans.flight_prep import flight_preparer
 from corvid.plans.flights import (
     FLIGHT_NUMERIC_COLUMNS,
@@ -103,8 +105,6 @@ def run_delay_model_job(
     ``drop_unlabelled`` removes those rows before preparation, and
     ``fit_on_training_rows`` fits the preparation on the training rows only.
     """
-    from corvid.functions.casts import cast_columns
-
     # With ``cache_input`` the cast columns are kept for the passes below, in memory
     # as far as it goes and on disk beyond; without it every pass reads and casts
     # its columns again. The assembled features are always kept for the model passes.
@@ -136,7 +136,8 @@ def run_delay_model_job(
         split = split.persist(StorageLevel.MEMORY_AND_DISK)
         train = split.where(~F.col("_test"))
         test = split.where(F.col("_test"))
-        lr = models.linear_regression(TARGET, "features", max_iter, reg_param, elastic_net_param)
+        solver = models.solver_for(prepared.width)
+        lr = models.linear_regression(TARGET, "features", max_iter, reg_param, elastic_net_param, solver)
         model = lr.fit(train)
         summary = models.training_summary(model)
         counts = split.agg(
@@ -184,6 +185,41 @@ def delay_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_delay_model_job(spark, flights, new_work_dir(spark, "delay_model")).coefficients()
 
 
+def store_delay_model(
+    flights: DataFrame, path: str, max_iter: int = 10, reg_param: float = 0.3, elastic_net_param: float = 0.8
+) -> StoredModel:
+    """Fit preparation and model of the delay job on all of ``flights`` and store both together in the new folder ``path``."""
+    used = [c for c in flights.columns if c not in FLIGHT_DROP_LIST]
+    typed = cast_columns(flights.select(*used), DELAY_JOB_CASTS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prepared = flight_preparer().fit(typed)
+        solver = models.solver_for(prepared.width)
+        lr = models.linear_regression(TARGET, "features", max_iter, reg_param, elastic_net_param, solver)
+        model = lr.fit(prepared.transform(typed).select(TARGET, "features"))
+    finally:
+        typed.unpersist()
+    return store_model(prepared, model, flights.sparkSession, path)
+
+
+def delay_model_score_new_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delays of the latest year's flights, predicted by a model stored from the years before.
+
+    One row per record: flight_id, source_file, arr_delay (null if unknown),
+    prediction and residual. A table with a single year is an error.
+    """
+    flights = raw_flights(spark, tables_dir)
+    first, latest = flights.agg(F.min("Year"), F.max("Year")).first()
+    if first == latest:
+        raise ValueError("flights of at least two years are needed")
+    path = new_work_dir(spark, "stored-delay-model")
+    store_delay_model(flights.where(F.col("Year") < latest), path)
+    model = StoredModel.load(spark, path)
+    scored = model.predict(cast_columns(flights.where(F.col("Year") == latest), DELAY_JOB_CASTS))
+    return scored.select(
+        "flight_id", "source_file", F.col(TARGET).alias("arr_delay"), "prediction", (F.col(TARGET) - F.col("prediction")).alias("residual")
+    )
+
+
 def delay_model_job_from_files(spark: SparkSession, delivery_dir: str, output_dir: str) -> DelayJobResult:
     """The whole job over a folder of bzip2 CSV deliveries with the 29 flight columns."""
     return run_delay_model_job(spark, with_flight_id(load_flight_deliveries(spark, delivery_dir)), output_dir)

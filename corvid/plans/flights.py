@@ -20,7 +20,7 @@ from corvid.operators import merge, stats
 from corvid.operators.ranking import top_k, with_positions
 from corvid.operators.sets import union_all
 from corvid.session import new_work_dir
-from corvid.sources.flights import FLIGHT_NUMERIC_CASTS, FLIGHT_SCHEMA
+from corvid.sources.flights import FLIGHT_NUMERIC_CASTS, FLIGHT_SCHEMA, sort_out_deliveries
 from corvid.sources.sinks import write_json_partitioned, write_parquet
 from corvid.sources.tables import read_table
 
@@ -61,6 +61,23 @@ def typed_deliveries(deliveries: DataFrame) -> DataFrame:
     return cast_columns(deliveries, casts)
 
 
+def quarantine_deliveries(spark: SparkSession, delivery_dir: str, out_dir: str) -> DataFrame:
+    """Load deliveries into typed records and keep their broken lines apart.
+
+    Writes the tables ``records``, ``broken`` (source_file, line, fields) and
+    ``report`` (source_file, records, broken) to the new folder ``out_dir``, and
+    returns the broken lines.
+    """
+    found = sort_out_deliveries(spark, delivery_dir)
+    typed_deliveries(found.records).write.parquet(f"{out_dir}/records")
+    found.broken.write.parquet(f"{out_dir}/broken")
+    records, broken = spark.read.parquet(f"{out_dir}/records"), spark.read.parquet(f"{out_dir}/broken")
+    parts = [t.select("source_file", F.lit(kind).alias("kind")) for t, kind in ((records, "records"), (broken, "broken"))]
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("records", "broken")]
+    parts[0].union(parts[1]).groupBy("source_file").agg(*counts).write.parquet(f"{out_dir}/report")
+    return broken
+
+
 def stacked_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     """Extracts of flights whose columns may be numbers in one and text in another, as one table typed like flights."""
     return union_all(extracts).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA])

@@ -8,14 +8,16 @@ folder with no delivery file is an error, not an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from dataclasses import dataclass
 
-from corvid.sources.schema import flat_schema
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from corvid.session import list_files
+from corvid.functions.casts import cast_columns
+from corvid.session import list_files, new_work_dir
 from corvid.sources.readers import CSV_READ_OPTIONS
+from corvid.sources.schema import flat_schema
 
 # The 29 columns of the monthly flight files plus a record key and the delivery file name.
 FLIGHT_SCHEMA = flat_schema(
@@ -71,6 +73,20 @@ def _has_input(spark: SparkSession, path: str, glob: str) -> bool:
     return list_files(spark, path, glob, recursive=False).limit(1).count() > 0
 
 
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, StringType()) for f in schema])
+
+
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    return cast_columns(records, {f.name: f.dataType.simpleString() for f in schema})
+
+
+def _csv_reader(spark: SparkSession, glob: str) -> DataFrameReader:
+    # With column pruning a line of the wrong length would go unnoticed.
+    options = {**CSV_READ_OPTIONS, "header": True, "enforceSchema": False, "pathGlobFilter": glob, "columnPruning": False}
+    return spark.read.options(**options)
+
+
 def load_flight_files(
     spark: SparkSession,
     path: str,
@@ -82,22 +98,16 @@ def load_flight_files(
 
     ``fmt='csv'`` reads header CSV files (bzip2 or plain, chosen by ``file_glob``,
     default ``*.bz2``) and rejects a file whose header names differ from the
-    schema. ``fmt='parquet'`` reads Parquet deliveries with the same schema.
+    schema. Their numbers are read as text and cast by the lenient rule, so ``NA``
+    is null and ``12.0`` is 12; a line with another number of fields fails the
+    read. ``fmt='parquet'`` reads Parquet deliveries with the same schema.
     Raises :class:`NoInputFilesError` when nothing matches.
     """
     if fmt == "csv":
         glob = file_glob or "*.bz2"
         if not _has_input(spark, path, glob):
             raise NoInputFilesError(f"no delivered flight file matching {glob} in {path}")
-        return (
-            spark.read.schema(schema)
-            .options(**CSV_READ_OPTIONS)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("pathGlobFilter", glob)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        return _typed(_csv_reader(spark, glob).schema(_as_text(schema)).option("mode", "FAILFAST").csv(path), schema)
     if fmt == "parquet":
         glob = file_glob or "*"
         if not _has_input(spark, path, glob):
@@ -116,6 +126,37 @@ def load_flight_deliveries(spark: SparkSession, path: str, file_glob: str = "*.b
     return deliveries.select("*", F.col("_metadata.file_name").alias("source_file"))
 
 
+@dataclass(frozen=True)
+class SortedDeliveries:
+    """``records`` are the whole ones, typed; ``broken`` has a row per broken line: source_file, line, fields."""
+
+    records: DataFrame
+    broken: DataFrame
+
+
+def sort_out_deliveries(spark: SparkSession, path: str, file_glob: str = "*.bz2") -> SortedDeliveries:
+    """Deliveries that may hold broken lines, set apart from the whole records.
+
+    A line is broken if it hasn't exactly the 29 fields. Commas, quotes and line breaks inside
+    a quoted value don't end a field, so each file is read by one task. No value
+    makes a record broken. A file whose header differs fails the read.
+    """
+    if not _has_input(spark, path, file_glob):
+        raise NoInputFilesError(f"no delivered flight file matching {file_glob} in {path}")
+    schema = _as_text(DELIVERY_SCHEMA).add("_line", "string")
+    reader = _csv_reader(spark, file_glob).option("columnNameOfCorruptRecord", "_line").option("multiLine", True)
+    lines = reader.schema(schema).csv(path).select("*", F.col("_metadata.file_name").alias("source_file"))
+    # Kept once in parsed form, as the compressed files are slow to read and both results need them.
+    parsed = new_work_dir(spark, "parsed-deliveries")
+    lines.write.parquet(parsed)
+    lines = spark.read.schema(lines.schema).parquet(parsed)
+    records = _typed(lines.where("_line IS NULL").drop("_line"), DELIVERY_SCHEMA)
+    line = F.regexp_replace("_line", r"\r?\n\z", "")
+    fields = F.regexp_count(F.regexp_replace(line, '"[^"]*"', F.lit("")), F.lit(",")) + 1
+    broken = lines.where("_line IS NOT NULL").select("source_file", line.alias("line"), fields.cast("int").alias("fields"))
+    return SortedDeliveries(records, broken)
+
+
 def with_flight_id(deliveries: DataFrame) -> DataFrame:
     """``deliveries`` with ``flight_id``, a hash of the columns that identify a scheduled flight.
 
