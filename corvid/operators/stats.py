@@ -128,12 +128,25 @@ def pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[st
 
 
 def cov_corr_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """``column, covariance, correlation`` of each column with ``target`` (see :func:`pair_moments`)."""
-    cols = list(dict.fromkeys([target, *columns]))
-    rows = pair_moments(df, cols, [(target, c) for c in columns])
-    return df.sparkSession.createDataFrame(
-        [(b, cov, corr) for _, b, _, cov, corr in rows], "column string, covariance double, correlation double"
-    )
+    """``column, covariance, correlation`` of each column with ``target``, in one pass.
+
+    Sample statistics over the rows where both values are non-NULL. Covariance is
+    NULL below two such rows; correlation also when either side is constant on them.
+    """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, covariance double, correlation double")
+    y, aggs, rows = F.col(target).cast("double"), [], []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggs += [
+            F.covar_samp(y, x).alias(f"cov{i}"),
+            F.var_samp(F.when(y.isNotNull(), x)).alias(f"vx{i}"),
+            F.var_samp(F.when(x.isNotNull(), y)).alias(f"vy{i}"),
+        ]
+        spread = F.sqrt(f"vx{i}") * F.sqrt(f"vy{i}")
+        correlation = F.when(spread > 0, F.col(f"cov{i}") / spread)
+        rows.append(F.struct(F.lit(c).alias("column"), F.col(f"cov{i}").alias("covariance"), correlation.alias("correlation")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def correlation_with_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
