@@ -257,7 +257,7 @@ def run_cv_job(
             "fold", models.fold_column(F.col("flight_id"), seed + 1, folds)
         ).persist(StorageLevel.MEMORY_AND_DISK)
         test = assembled.where(u < test_fraction)
-        result = models.grid_search_cv(train, TARGET, "fold", reg_params, elastic_net_params, folds)
+        result = models.grid_search_cv(train, TARGET, "fold", reg_params, elastic_net_params)
         m = models.regression_metrics(result.model.transform(test), TARGET).first()
         train.unpersist()
         return spark.createDataFrame(

@@ -165,3 +165,26 @@ def test_delay_job_options(spark, sf0001, tmp_path):
 def test_cluster_on_normalized_vectors(spark, sf001):
     rows = points.cluster_test_assign(spark, sf001, cluster_normalized=True).collect()
     assert rows and {r.cluster for r in rows} <= {0, 1}
+
+
+def test_grid_search_equals_a_fit_per_fold_and_setting(spark):
+    """The errors solved from moments are those of MLlib's own cross-validation."""
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from corvid.operators import models
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 4)) * [1, 50, 0.01, 0] + [5, 2000, 0, 7]
+    y = 3 * x[:, 0] + 0.02 * x[:, 1] + rng.normal(size=600)
+    rows = [(*map(float, v), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))]
+    train = assemble(["a", "b", "c", "d"]).transform(spark.createDataFrame(rows, "a double, b double, c double, d double, y double, fold int"))
+    regs, nets = (0.01, 0.5), (0.0, 0.5, 1.0)
+    found = models.grid_search_cv(train, "y", "fold", regs, nets)
+    lr = models.linear_regression("y")
+    grid = ParamGridBuilder().addGrid(lr.regParam, regs).addGrid(lr.elasticNetParam, nets).build()
+    wanted = CrossValidator(
+        estimator=lr, estimatorParamMaps=grid, evaluator=RegressionEvaluator(labelCol="y"), numFolds=3, foldCol="fold"
+    ).fit(train)
+    assert np.allclose(found.avg_metrics, wanted.avgMetrics, rtol=1e-5)
+    assert np.allclose(found.model.coefficients.toArray(), wanted.bestModel.coefficients.toArray(), rtol=1e-4)
