@@ -126,12 +126,14 @@ def nearest(table: DataFrame, is_query: str, k: int = 20, recall: float = 0.98)
     """``query_id, rank, vec_id, score``: the ``k`` rows found with the largest inner product for every query.
 
     ``table`` has vec_id and embedding; ``is_query`` is an SQL condition on its
-    rows. A query is not its own neighbour; ties go to the smaller vec_id.
+    rows. A query is not its own neighbour; ties go to the smaller vec_id. A
+    vec_id that is repeated counts once, with the smallest of its vectors.
     Vectors of different lengths are not compared, those without a direction take no part, and a query with fewer than ``k``
     other rows in reach gets them all. ``recall`` is the share of true
     neighbours that the window is measured to hold.
     """
-    rows = stored(usable_vectors(table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")), "vectors")
+    rows = usable_vectors(table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding"))
+    rows = stored(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
     found = [_nearest(some, is_query, k, recall) for some in by_length(rows)]
     return reduce(DataFrame.union, found) if found else table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
