@@ -39,15 +39,25 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of every group of near-duplicates.
+
+    Rows are told apart by a number of their own, so null and repeated doc_ids
+    are documents like any other, and of equal rows one stays.
+    """
+    names = {c: "text" if c.lower() == "text" else f"_column{i}" for i, c in enumerate(docs.columns)}
+    rows = stored(docs.toDF(*names.values()).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(inner).alias(c) for c, inner in names.items()])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have their target weights."""
-    drawn = mixing.mix_texts(docs).where("sampled").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi").select(*docs.columns)
+    """Sample documents so that sources, languages and topics have their target weights.
+
+    Rows with one doc_id are drawn together, as are those without one.
+    """
+    drawn = mixing.mix_texts(docs).where("sampled").select(F.col("doc_id").alias("_drawn")).distinct()
+    return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["_drawn"]), "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
