@@ -31,8 +31,9 @@ TEMPLATE_SHARE = 0.5
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<[!?][^>]*(?:>|\Z)"
+    # A quote opens a value only after an equals sign, and a tag that is never closed runs to the end.
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -50,11 +51,21 @@ _AROUND = frozenset(
     "banner promo sponsored cookie cookies consent notice notices comment comments reply replies disqus share sharing social "
     "related recommended newsletter subscribe popup modal login search pagination pager toolbar widget".split()
 )
+#: Words that say nothing of what a section is about.
+_LAYOUT = frozenset(
+    "area article articles block box col container content group inner item items link links list module more outer panel post posts "
+    "row section stories story wrap wrapper".split()
+)
 
 
 @lru_cache(maxsize=65_536)
 def _around(name: str) -> bool:
-    return _tag(name) not in ("html", "body") and not _AROUND.isdisjoint(re.split(r"[^a-z]+", name))
+    tag, *names = name.split(" ")
+    if tag == "section":
+        # Sections are parts of articles too: "related-posts" lies around one, "related-work" is about its subject.
+        words = [{*re.split(r"[^a-z]+", n)} - {""} for n in names]
+        return any(w & _AROUND and w <= _AROUND | _LAYOUT for w in words)
+    return tag not in ("html", "body") and not _AROUND.isdisjoint(re.split(r"[^a-z]+", name))
 
 
 def _tag(name: str) -> str:
