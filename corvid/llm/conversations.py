@@ -39,7 +39,8 @@ _USER, _ASSISTANT = [(0, 2), (1, 2), (3, 2)], [(2, 3)]
 _FRAGMENTS = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 2), (3, 3)]
 #: Edits as letters in the order of their names' initials: delete, insert, keep, change the role.
 #: Insertions and changes have one letter for a user turn and the next one for an assistant turn.
-_SHOWN = str.maketrans("JS", "IR")
+#: A report shows them all by their initials.
+_LETTERS, _INITIALS = "JS", "IR"
 
 Cell = dict[tuple[int, int], tuple[int, str]]
 
@@ -207,7 +208,7 @@ def repair(conversations: DataFrame) -> Repaired:
     )
     schema = whole.drop("sizes", "costs", "audits").schema.add("edits", ArrayType(StringType())).add("cost", "long")
     whole = stored(whole.mapInArrow(_choose_edits, schema), "conversation-edits")
-    audit = F.translate(F.array_join("edits", ""), "JS", "IR").alias("audit")
+    audit = F.translate(F.array_join("edits", ""), _LETTERS, _INITIALS).alias("audit")
     report = whole.select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", audit)
 
     edits = whole.select("conv_id", F.explode(F.arrays_zip("part", "edits")).alias("e")).select("conv_id", "e.part", "e.edits")
