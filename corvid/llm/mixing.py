@@ -1,166 +1,206 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
-Documents are counted in cells of source, language and topic. Factors for each
-source, language and topic are raked until the expected tokens of the sample
-have the target share in every one of them, with no document more likely than
-certain. Documents are then drawn by those probabilities.
+Documents are counted in cells of source, language and topic. The weights of
+the cells are raked until the expected tokens of the sample have the target
+share for every source, language and topic, with no document more likely than
+certain. Documents are then drawn by those probabilities. Cells and weights are
+tables, so there may be any number of sources.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField
+from pyspark.sql.types import BinaryType, LongType, StructField
 
 from corvid.llm.annotate import with_text_columns
 from corvid.llm.storage import stored
 
-#: Values of a dimension that are weighted one by one, those with most tokens; all others together are one more.
-MOST_VALUES = 200
 TOPICS = 8
-#: Documents that the topics are fitted on, at most (about); chosen by a hash of their text.
-TOPIC_DOCUMENTS = 4_000
+#: Different texts that the first topic centres come from, at most; the centres are then fitted to all documents.
+FIRST_TEXTS = 4_000
+#: Passes over all documents that fit the topic centres.
+TOPIC_PASSES = 3
 #: The lowest probability of a document, as a part of the overall share, so that no kind of text dies out.
 LEAST_WEIGHT = 0.25
+#: Raking ends when a sweep over all dimensions changes no weight by more than this part.
+TOLERANCE = 0.005
+MOST_SWEEPS = 50
 _FEATURES = 256
 _CACHED_WORDS = 400_000
-_ROUNDS = 200
-_OTHER, _NONE = "other", "none"
+
+
+def with_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``words``, the damped frequencies of the text's hashed words in one byte each, and ``tokens``, their number."""
+
+    def reader():
+        places: dict[str, int] = {}
+
+        def read(texts: list[str]) -> list[list]:
+            split = [text.split() for text in texts]
+            words = [w for text in split for w in text]
+            if len(places) > _CACHED_WORDS:
+                places.clear()
+            for word in set(words).difference(places):
+                places[word] = zlib.crc32(word.lower().encode("utf-8", "replace")) % _FEATURES
+            lengths = [len(text) for text in split]
+            place = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+            counts = np.bincount(np.repeat(np.arange(len(texts)), lengths) * _FEATURES + place, minlength=len(texts) * _FEATURES)
+            rows = np.sqrt(counts.reshape(-1, _FEATURES))
+            rows = np.round(rows * (255 / np.maximum(rows.max(axis=1, keepdims=True), 1))).astype(np.uint8)
+            return [[row.tobytes() for row in rows], lengths]
+
+        return read
+
+    return with_text_columns(docs, [StructField("words", BinaryType()), StructField("tokens", LongType())], reader)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12)
 
 
 @dataclass
 class TopicModel:
-    """Clusters of hashed word frequencies."""
+    """Clusters of word frequencies, relative to the usual ones."""
 
     usual: np.ndarray
     centres: np.ndarray
-    _buckets: dict[str, int] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return {"usual": self.usual, "centres": self.centres, "_buckets": {}}
-
-    def features(self, texts: list[list[str]]) -> np.ndarray:
-        """Unit rows of damped word frequencies, relative to the usual ones."""
-        words = [w for text in texts for w in text]
-        if len(self._buckets) > _CACHED_WORDS:
-            self._buckets.clear()
-        buckets = [*map(self._buckets.get, words)]
-        if None in buckets:
-            for word in set(words).difference(self._buckets):
-                self._buckets[word] = zlib.crc32(word.lower().encode("utf-8", "replace")) % _FEATURES
-            buckets = [*map(self._buckets.get, words)]
-        text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        counts = np.bincount(text_of * _FEATURES + np.array(buckets, dtype=np.int64), minlength=len(texts) * _FEATURES)
-        rows = np.sqrt(counts.reshape(-1, _FEATURES))
-        rows = rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12) - self.usual
-        return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12)
-
-    def topics(self, texts: list[list[str]]) -> np.ndarray:
-        return (self.features(texts) @ self.centres.T).argmax(axis=1)
-
-
-def fit_topics(docs: DataFrame, topics: int = TOPICS, max_documents: int = TOPIC_DOCUMENTS, seed: int = 3) -> TopicModel:
-    """Cluster a bounded sample of texts by their words (spherical k-means)."""
-    share = int(1_000_000 * min(1.0, max_documents / max(1, docs.count())))
-    sample = docs.where("text is not null").select("text").where(F.pmod(F.xxhash64("text", F.lit("topic")), F.lit(1_000_000)) < share)
-    texts = [t.split() for t in sample.toPandas()["text"].sort_values()]
-    model = TopicModel(np.zeros(_FEATURES), np.zeros((topics, _FEATURES)))
-    if not texts:
-        return model
-    plain = model.features(texts)
-    model.usual = plain.mean(axis=0)
-    rows = plain - model.usual
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12
+
+    def features(self, words: pd.Series) -> np.ndarray:
+        rows = np.frombuffer(b"".join(words), np.uint8).reshape(-1, _FEATURES)
+        return _unit(_unit(rows.astype(np.float64)) - self.usual)
+
+    def nearest(self, features: np.ndarray) -> np.ndarray:
+        return (features @ self.centres.T).argmax(axis=1)
+
+
+def _topic_sums(rows: DataFrame, model: TopicModel) -> np.ndarray:
+    """The sum of the features of all ``rows`` (words), for each topic of ``model``."""
+    shape = model.centres.shape
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            if len(batch):
+                features = model.features(batch["words"])
+                sums += np.eye(shape[0])[model.nearest(features)].T @ features
+        yield pd.DataFrame({"topic": range(shape[0]), "sums": list(sums)})
+
+    parts = rows.select("words").mapInPandas(add, "topic int, sums array<double>")
+    totals = parts.select("topic", F.posexplode("sums").alias("place", "part")).groupBy("topic", "place").agg(F.sum("part").alias("total"))
+    sums = np.zeros(shape)
+    for row in totals.collect():
+        sums[row.topic, row.place] = row.total
+    return sums
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, first_texts: int = FIRST_TEXTS, seed: int = 3) -> TopicModel:
+    """Cluster all ``docs`` (words, tokens) by their words (spherical k-means).
+
+    Only the first centres come from a bounded number of different texts.
+    """
+    docs = docs.where("tokens > 0")
+    model = TopicModel(np.zeros(_FEATURES), np.zeros((1, _FEATURES)))
+    number = docs.count()
+    if not number:
+        return TopicModel(model.usual, np.zeros((topics, _FEATURES)))
+    usual = _topic_sums(docs, model)[0] / number
+    order = F.xxhash64("words")
+    share = min(1.0, 2 * first_texts / number)
+    some = docs.where(F.pmod(order, F.lit(1_000_000)) < int(1 + share * 1_000_000)).select("words").distinct()
+    first = some.orderBy(order, "words").limit(first_texts).toPandas()
     random = np.random.default_rng(seed)
-    model.centres = rows[random.choice(len(rows), topics, replace=len(rows) < topics)]
-    for _ in range(20):
-        nearest = (rows @ model.centres.T).argmax(axis=1)
-        sums = np.stack([rows[nearest == t].sum(axis=0) for t in range(topics)])
-        model.centres = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-12)
+    model = TopicModel(usual, random.normal(size=(topics, _FEATURES)))
+    if len(first):
+        rows = model.features(first["words"])
+        model.centres = rows[random.choice(len(rows), topics, replace=len(rows) < topics)]
+        for _ in range(20):
+            model.centres = _unit(np.eye(topics)[model.nearest(rows)].T @ rows)
+    for _ in range(TOPIC_PASSES):
+        model.centres = _unit(_topic_sums(docs, model))
     return model
 
 
 def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
-    """``docs`` with ``topic`` (from 0) and ``tokens``, the words of the text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """``docs`` (words and other columns) with ``topic``, from 0, in place of ``words``."""
+    kept = [c for c in docs.columns if c not in ("words", "topic")]
 
-    def assign(texts: list[str]) -> list[list]:
-        words = [text.split() for text in texts]
-        return [shared.value.topics(words), [len(w) for w in words]]
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch[kept].assign(topic=model.nearest(model.features(batch["words"])))
 
-    return with_text_columns(docs, [StructField("topic", IntegerType()), StructField("tokens", LongType())], lambda: assign)
+    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
+    return docs.mapInPandas(assign, f"{schema}, topic int")
 
 
-def tempered(shares: pd.Series, power: float) -> pd.Series:
-    """Target shares between the present ones (power 1) and equal ones (power 0)."""
-    raised = shares.clip(lower=0).pow(power).where(shares > 0, 0)
-    return raised / raised.sum() if raised.sum() else raised
+def _key(dimension: str) -> Column:
+    """The value of a dimension as text, empty for null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(dimension).cast("string")), F.lit(""))
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], sampled_share: float) -> np.ndarray:
-    """The probability of a document in every cell.
+def _with_targets(cells: DataFrame, dimension: str, wanted: float, power: float) -> DataFrame:
+    """``cells`` with the tokens that the value of ``dimension`` should have in the sample.
 
-    ``cells`` has a column per dimension and ``tokens``; ``targets`` gives the
-    share of each value of a dimension. Factors are fitted dimension after
-    dimension until the expected tokens of every value are its share of
-    ``sampled_share`` of all tokens, as far as probabilities stay within their bounds.
+    Shares lie between the present ones (power 1) and equal ones (power 0).
     """
-    tokens = cells["tokens"].to_numpy(dtype=float)
-    wanted = tokens.sum() * sampled_share
-    codes = {d: pd.Categorical(cells[d], categories=t.index).codes.astype(np.int64) for d, t in targets.items()}
-    weight, least = np.full(len(cells), float(sampled_share)), sampled_share * LEAST_WEIGHT
-    for _ in range(_ROUNDS):
-        before = weight.copy()
-        for dimension, target in targets.items():
-            code = codes[dimension]
-            now = np.bincount(code, tokens * weight, len(target))
-            factor = np.where(now > 0, target.to_numpy() * wanted / np.maximum(now, 1e-300), 1)
-            weight = np.clip(weight * factor[code], least, 1)
-        if np.allclose(weight, before, rtol=1e-6):
-            break
-    return weight
+    values = cells.groupBy(dimension).agg(F.sum("tokens").alias("present"))
+    raised = F.when(F.col("present") > 0, F.pow("present", F.lit(power))).otherwise(0.0)
+    total = values.agg(F.sum(raised)).first()[0] or 1.0
+    return cells.join(values.select(dimension, (raised * wanted / total).alias(f"{dimension}_wanted")), dimension)
+
 
+def rake(cells: DataFrame, dimensions: list[str], sampled_share: float) -> DataFrame:
+    """``cells`` with ``probability``, that of each of its documents.
 
-def _value(column: str, listed: list[str]) -> Column:
-    name = F.coalesce(F.col(column).cast("string"), F.lit(_NONE))
-    return F.when(name.isin(listed), name).otherwise(_OTHER)
+    ``cells`` has ``tokens`` and, for each of ``dimensions``, its value and the
+    tokens wanted for that value, ``<dimension>_wanted``. Weights are fitted
+    dimension after dimension until the expected tokens of every value are
+    those wanted, as far as probabilities stay within their bounds.
+    """
+    least = sampled_share * LEAST_WEIGHT
+    weight = F.col("probability")
+    cells = cells.withColumn("probability", F.lit(float(sampled_share)))
+    for _ in range(MOST_SWEEPS):
+        cells = cells.withColumn("before", weight)
+        for dimension in dimensions:
+            now = cells.groupBy(dimension).agg(F.sum(F.col("tokens") * weight).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"{dimension}_wanted") / F.col("now")).otherwise(1.0)
+            fitted = F.least(F.greatest(weight * factor, F.lit(least)), F.lit(1.0))
+            cells = stored(cells.join(now, dimension).withColumn("probability", fitted).drop("now"), "raked-cells")
+        moved = cells.agg(F.max(F.abs(weight / F.col("before") - 1))).first()[0]
+        if moved is None or moved <= TOLERANCE:
+            break
+    return cells.drop("before")
 
 
 def mix(docs: DataFrame, sampled_share: float = 0.8, power: float = 0.7, dimensions: tuple[str, ...] = ("source", "lang", "topic"), seed: int = 17) -> DataFrame:
     """``docs`` (doc_id, tokens and the dimensions) with ``probability`` and ``sampled``.
 
     Each dimension's target shares are its present ones, tempered by ``power``,
-    so large sources give way to small ones. A null value is a value of its
-    own. Whether a document is drawn depends on its doc_id and the seed alone,
-    so runs repeat exactly. Only sums per cell reach the driver; their number is
-    bounded by MOST_VALUES.
+    so large sources give way to small ones. Every value has a target of its
+    own, null included. Whether a document is drawn depends on its doc_id, its
+    probability and the seed alone.
     """
-    docs = docs.drop("probability", "sampled", "_u")
-    keys, targets = {}, {}
-    for dimension in dimensions:
-        name = F.coalesce(F.col(dimension).cast("string"), F.lit(_NONE)).alias("value")
-        sums = docs.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), "value").limit(MOST_VALUES)
-        keys[dimension] = _value(dimension, [r["value"] for r in sums.collect()]).alias(f"_{dimension}")
-    cells = docs.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")).toPandas()
-    if cells.empty:
-        return docs.withColumn("probability", F.lit(0.0)).withColumn("sampled", F.lit(False))
-    for dimension in dimensions:
-        present = cells.groupby(f"_{dimension}")["tokens"].sum()
-        targets[f"_{dimension}"] = tempered(present / max(1, present.sum()), power)
-    cells["probability"] = rake(cells, targets, sampled_share)
-    plan = F.broadcast(docs.sparkSession.createDataFrame(cells.drop(columns="tokens")))
+    docs = docs.drop("probability", "sampled")
+    keys = [f"_{dimension}" for dimension in dimensions]
+    docs = docs.select("*", *[_key(d).alias(k) for d, k in zip(dimensions, keys)])
+    cells = stored(docs.groupBy(*keys).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
+    wanted = (cells.agg(F.sum("tokens")).first()[0] or 0.0) * sampled_share
+    for key in keys:
+        cells = _with_targets(cells, key, wanted, power)
+    plan = rake(stored(cells, "cells"), keys, sampled_share).select(*keys, "probability")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    joined = docs.select("*", *keys.values()).join(plan, list(targets))
-    return joined.drop(*targets).withColumn("sampled", drawn < F.col("probability"))
+    return docs.join(plan, keys).drop(*keys).withColumn("sampled", drawn < F.col("probability"))
 
 
 def mix_texts(docs: DataFrame, sampled_share: float = 0.8, power: float = 0.7) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens, probability, sampled`` of documents (doc_id, text, source, lang)."""
-    columns = docs.select("doc_id", "text", "source", "lang")
-    topics = with_topics(columns, fit_topics(columns)).drop("text")
-    return mix(stored(topics, "document-topics"), sampled_share, power)
+    """``doc_id, source, lang, tokens, topic, probability, sampled`` of documents (doc_id, text, source, lang)."""
+    words = stored(with_words(docs.select("doc_id", "text", "source", "lang")).drop("text"), "document-words")
+    return mix(stored(with_topics(words, fit_topics(words)), "document-topics"), sampled_share, power)
