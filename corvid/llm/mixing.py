@@ -29,8 +29,8 @@ FIRST_TEXTS = 4_000
 TOPIC_PASSES = 3
 #: The lowest probability of a document, as a part of the overall share, so that no kind of text dies out.
 LEAST_WEIGHT = 0.25
-#: Raking ends when a sweep over all dimensions changes no weight by more than this part.
-TOLERANCE = 0.005
+#: Raking ends when a sweep over all dimensions finds the tokens of every value within this part of those wanted.
+TOLERANCE = 0.01
 MOST_SWEEPS = 50
 _FEATURES = 256
 _CACHED_WORDS = 400_000
@@ -145,15 +145,33 @@ def _key(dimension: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(dimension).cast("string")), F.lit(""))
 
 
-def _with_targets(cells: DataFrame, dimension: str, wanted: float, power: float) -> DataFrame:
+def _with_targets(cells: DataFrame, dimension: str, sampled_share: float, power: float) -> DataFrame:
     """``cells`` with the tokens that the value of ``dimension`` should have in the sample.
 
-    Shares lie between the present ones (power 1) and equal ones (power 0).
+    They grow with the value's present tokens to the ``power``, but stay
+    attainable: between half of ``sampled_share`` and halfway from it to all of
+    the value's tokens. Together they are ``sampled_share`` of all tokens.
     """
-    values = cells.groupBy(dimension).agg(F.sum("tokens").alias("present"))
-    raised = F.when(F.col("present") > 0, F.pow("present", F.lit(power))).otherwise(0.0)
-    total = values.agg(F.sum(raised)).first()[0] or 1.0
-    return cells.join(values.select(dimension, (raised * wanted / total).alias(f"{dimension}_wanted")), dimension)
+    values = stored(cells.groupBy(dimension).agg(F.sum("tokens").alias("present")), "mixed-values")
+    present = F.col("present")
+    low, high = sampled_share / 2, (1 + sampled_share) / 2
+
+    def wanted(scale: float) -> Column:
+        return F.least(F.greatest(F.pow(present, F.lit(power)) * scale, present * low), present * high)
+
+    spread = F.pow(present, F.lit(1 - power))
+    least, most, total = values.where("present > 0").agg(F.min(spread), F.max(spread), F.sum(present)).first()
+    scale = 0.0
+    if total:
+        # The sum grows with the scale: look between its bounds, then within the step where it is reached.
+        first, last = low * least, high * most
+        for _ in range(2):
+            scales = np.geomspace(first, last, 64)
+            sums = np.array(values.agg(*[F.sum(wanted(float(x))) for x in scales]).first())
+            step = int(np.clip(np.searchsorted(sums, sampled_share * total), 1, 63))
+            first, last = scales[step - 1], scales[step]
+        scale = float(np.interp(sampled_share * total, sums[step - 1 : step + 1], scales[step - 1 : step + 1]))
+    return cells.join(values.select(dimension, wanted(scale).alias(f"{dimension}_wanted")), dimension)
 
 
 def rake(cells: DataFrame, dimensions: list[str], sampled_share: float) -> DataFrame:
@@ -162,39 +180,38 @@ def rake(cells: DataFrame, dimensions: list[str], sampled_share: float) -> DataF
     ``cells`` has ``tokens`` and, for each of ``dimensions``, its value and the
     tokens wanted for that value, ``<dimension>_wanted``. Weights are fitted
     dimension after dimension until the expected tokens of every value are
-    those wanted, as far as probabilities stay within their bounds.
+    those wanted, give or take TOLERANCE.
     """
     least = sampled_share * LEAST_WEIGHT
     weight = F.col("probability")
     cells = cells.withColumn("probability", F.lit(float(sampled_share)))
     for _ in range(MOST_SWEEPS):
-        cells = cells.withColumn("before", weight)
+        cells = cells.withColumn("off", F.lit(0.0))
         for dimension in dimensions:
             now = cells.groupBy(dimension).agg(F.sum(F.col("tokens") * weight).alias("now"))
             factor = F.when(F.col("now") > 0, F.col(f"{dimension}_wanted") / F.col("now")).otherwise(1.0)
             fitted = F.least(F.greatest(weight * factor, F.lit(least)), F.lit(1.0))
-            cells = stored(cells.join(now, dimension).withColumn("probability", fitted).drop("now"), "raked-cells")
-        moved = cells.agg(F.max(F.abs(weight / F.col("before") - 1))).first()[0]
-        if moved is None or moved <= TOLERANCE:
+            cells = cells.join(now, dimension).withColumn("off", F.greatest("off", F.abs(factor - 1)))
+            cells = stored(cells.withColumn("probability", fitted).drop("now"), "raked-cells")
+        if (cells.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
             break
-    return cells.drop("before")
+    return cells
 
 
 def mix(docs: DataFrame, sampled_share: float = 0.8, power: float = 0.7, dimensions: tuple[str, ...] = ("source", "lang", "topic"), seed: int = 17) -> DataFrame:
     """``docs`` (doc_id, tokens and the dimensions) with ``probability`` and ``sampled``.
 
-    Each dimension's target shares are its present ones, tempered by ``power``,
-    so large sources give way to small ones. Every value has a target of its
-    own, null included. Whether a document is drawn depends on its doc_id, its
+    Each dimension's target shares lie between its present ones (``power`` 1) and
+    equal ones (0), as far as the value's tokens allow, so large sources give way
+    to small ones. Every value has a target of its own, null included. Whether a document is drawn depends on its doc_id, its
     probability and the seed alone.
     """
     docs = docs.drop("probability", "sampled")
     keys = [f"_{dimension}" for dimension in dimensions]
     docs = docs.select("*", *[_key(d).alias(k) for d, k in zip(dimensions, keys)])
     cells = stored(docs.groupBy(*keys).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
-    wanted = (cells.agg(F.sum("tokens")).first()[0] or 0.0) * sampled_share
     for key in keys:
-        cells = _with_targets(cells, key, wanted, power)
+        cells = _with_targets(cells, key, sampled_share, power)
     plan = rake(stored(cells, "cells"), keys, sampled_share).select(*keys, "probability")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return docs.join(plan, keys).drop(*keys).withColumn("sampled", drawn < F.col("probability"))

@@ -22,20 +22,22 @@ def many_sources(spark):
     return rows
 
 
-def test_every_value_reaches_its_target(many_sources):
-    share, power = 0.4, 0.9
-    found = mixing.mix(many_sources, share, power).toPandas()
+@pytest.mark.parametrize("share, power", [(0.4, 0.9), (0.8, 0.5)])
+def test_every_value_reaches_its_target(many_sources, share, power):
+    found = mixing.mix(many_sources, share, power).toPandas().fillna({"lang": "missing"})
     assert len(found) == 40_000 and found["source"].nunique() > 500
     found["expected"] = found["tokens"] * found["probability"]
     for dimension in ("source", "lang", "topic"):
-        sums = found.groupby(found[dimension].astype(object).where(found[dimension].notna(), "none"))[["tokens", "expected"]].sum()
-        target = sums["tokens"] ** power
-        target *= share * sums["tokens"].sum() / target.sum()
-        # Where no probability of a value is at its bounds, its target must be met.
-        at_bound = found.groupby(found[dimension].astype(object).where(found[dimension].notna(), "none"))["probability"].agg(["min", "max"])
-        free = (at_bound["min"] > share * mixing.LEAST_WEIGHT) & (at_bound["max"] < 1)
-        assert free.mean() > 0.9
-        assert ((sums["expected"] / target - 1).abs()[free] < 0.02).all()
+        sums = found.groupby(dimension)[["tokens", "expected"]].sum()
+
+        def wanted(scale):
+            return (scale * sums["tokens"] ** power).clip(sums["tokens"] * share / 2, sums["tokens"] * (1 + share) / 2)
+
+        low, high = 0.0, 1e9
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if wanted(middle).sum() < share * sums["tokens"].sum() else (low, middle)
+        assert (sums["expected"] / wanted(low) - 1).abs().max() < 0.03
 
 
 def test_the_sample_follows_the_probabilities(many_sources):
