@@ -31,7 +31,9 @@ TOPIC_PASSES = 3
 LEAST_WEIGHT = 0.25
 #: Raking ends when a sweep over all dimensions finds the tokens of every value within this part of those wanted.
 TOLERANCE = 0.01
-MOST_SWEEPS = 50
+#: It also ends where targets contradict each other: when a sweep brings the farthest value closer by less than this part.
+LEAST_PROGRESS = 0.02
+MOST_SWEEPS = 25
 _FEATURES = 256
 _CACHED_WORDS = 400_000
 
@@ -180,11 +182,13 @@ def rake(cells: DataFrame, dimensions: list[str], sampled_share: float) -> DataF
     ``cells`` has ``tokens`` and, for each of ``dimensions``, its value and the
     tokens wanted for that value, ``<dimension>_wanted``. Weights are fitted
     dimension after dimension until the expected tokens of every value are
-    those wanted, give or take TOLERANCE.
+    those wanted, give or take TOLERANCE. Targets that can't all be met, such as
+    those of a topic found in one source only, end in a compromise.
     """
     least = sampled_share * LEAST_WEIGHT
     weight = F.col("probability")
     cells = cells.withColumn("probability", F.lit(float(sampled_share)))
+    before = float("inf")
     for _ in range(MOST_SWEEPS):
         cells = cells.withColumn("off", F.lit(0.0))
         for dimension in dimensions:
@@ -193,8 +197,10 @@ def rake(cells: DataFrame, dimensions: list[str], sampled_share: float) -> DataF
             fitted = F.least(F.greatest(weight * factor, F.lit(least)), F.lit(1.0))
             cells = cells.join(now, dimension).withColumn("off", F.greatest("off", F.abs(factor - 1)))
             cells = stored(cells.withColumn("probability", fitted).drop("now"), "raked-cells")
-        if (cells.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
+        off = cells.agg(F.max("off")).first()[0] or 0.0
+        if off <= TOLERANCE or off > before * (1 - LEAST_PROGRESS):
             break
+        before = off
     return cells
 
 

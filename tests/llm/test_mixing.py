@@ -45,6 +45,13 @@ def test_the_sample_follows_the_probabilities(many_sources):
     assert found[1] == pytest.approx(found[0], rel=0.03)
 
 
+def test_contradicting_targets_end_in_a_compromise(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2700, "a").otherwise("b").alias("source"), F.lit("en").alias("lang"), F.lit(10).alias("tokens"))
+    rows = rows.withColumn("topic", F.when(F.col("source") == "b", 1).when(F.col("doc_id") < 50, 2).otherwise(0))
+    found = mixing.mix(rows, 0.8, 0.3).groupBy("source", "topic").agg(F.max("probability").alias("p")).collect()
+    assert len(found) == 3 and all(0.2 <= r.p <= 1 for r in found)
+
+
 def test_a_source_called_none_is_not_a_missing_one(spark):
     rows = spark.createDataFrame([(i, "none" if i % 4 else None, "en", 0, 10) for i in range(400)], "doc_id long, source string, lang string, topic int, tokens long")
     found = {r.source: r.probability for r in mixing.mix(rows, 0.5, 0.5).select("source", "probability").distinct().collect()}
