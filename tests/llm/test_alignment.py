@@ -6,12 +6,15 @@ import hashlib
 from bisect import bisect_left
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corvid.llm import alignment
 from corvid.llm.queries import tokenizer_file
+from corvid.llm.storage import stored
 from corvid.llm.tokens import _byte_characters
 
 PATH_A, PATH_B = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
@@ -86,3 +89,21 @@ def test_alignment_equals_a_plain_reading(spark, sf0001, tokenizers):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align(docs, PATH_A, PATH_B).count() == 0
+
+
+def test_piece_tables_stay_small_over_many_batches():
+    aligner = alignment.Aligner(PATH_A, PATH_B)
+    size = 60_000
+    for batch in range(3):
+        # Words made up for the test, none of them twice.
+        aligner.align([batch], [" ".join(f"w{batch * size + i}" for i in range(size))])
+    for table in (aligner._a, aligner._b):
+        assert len(table._at_start) + len(table._after_space) < 2.5 * size
+
+
+def test_wide_rows_are_stored_in_small_row_groups(spark):
+    rows = spark.range(0, 40, 1, 1).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 2_000_000)).alias("links"))
+    (file,) = stored(rows, "wide-rows", alignment.ROW_GROUP_BATCHES).inputFiles()
+    found = pq.ParquetFile(file.removeprefix("file:")).metadata
+    assert found.num_rows == 40
+    assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 20_000_000
