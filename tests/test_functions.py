@@ -67,3 +67,14 @@ def test_key_uniform_is_stable_under_repartitioning(spark):
     assert all(0.0 <= v < 1.0 for v in a.values())
     share = sum(v < 0.3 for v in a.values()) / len(a)
     assert abs(share - 0.3) < 0.03
+
+
+def test_numbers_are_read_alike_however_they_are_written(spark):
+    texts = ["12", " 12 ", "+12", "012", "12.0", "-0", "0", "-7", "\t12", "12d", "2147483648", "1e1", "NA", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    ints = [r[0] for r in df.select(int_from_text("t")).collect()]
+    assert ints == [12, 12, 12, 12, 12, 0, 0, -7, None, None, None, None, None, None, None]
+    doubles = [r[0] for r in df.select(number_or_null("t")).collect()]
+    assert [None if d is None else str(d) for d in doubles] == [
+        "12.0", "12.0", "12.0", "12.0", "12.0", "-0.0", "0.0", "-7.0", None, None, "2147483648.0", "10.0", None, None, None
+    ]
