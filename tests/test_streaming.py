@@ -76,6 +76,21 @@ def test_monthly_summary_stream_matches_batch(spark, tmp_path, sf0001):
             assert (u is None and v is None) or abs(u - v) < 1e-9
 
 
+def test_monthly_summary_state_does_not_grow_with_shuffle_partitions(spark, tmp_path, sf0001):
+    flights = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{sf0001}/flights.parquet")
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    _write(flights, f"{src}/c0")
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        monthly_summary_stream(spark, src + "/*", table, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    partitions = [p for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert 1 <= len(partitions) <= 4
+
+
 def test_monthly_summary_stream_reads_csv_deliveries(spark, tmp_path, sf0001):
     from corvid.sources.sinks import write_csv
 
