@@ -26,3 +26,16 @@ def test_ids_equal_those_of_the_tokenizer(name, plain):
     found = encoder.encode_all(texts[:9_000]) + encoder.encode_all(texts[9_000:])
     wanted = encoder._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [w.ids for w in wanted]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_marks_and_line_breaks(name):
+    # Made-up words of Latin letters, some longer than the pieces that are kept, with marks and lines between them.
+    draw = random.Random(11)
+    ends = ["", "", ",", ".", "...", "!?", ".\nThen", "\n", ",\nyes.\nNo", "x" * 70 + ".", "." * 70, "'s", "'ll,", "İ,", "'"]
+    words = ["".join(draw.choices("abeiorstÉéßñöØŁł", k=draw.randint(1, 9))) + draw.choice(ends) for _ in range(20_000)]
+    texts = [" ".join(words[i : i + 20]) for i in range(0, len(words), 20)]
+    encoder = PieceEncoder(tokenizer_file(name), cached_pieces=5_000)
+    found = [ids for i in range(0, len(texts), 100) for ids in encoder.encode_all(texts[i : i + 100])]
+    wanted = encoder._tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [w.ids for w in wanted]
