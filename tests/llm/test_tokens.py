@@ -39,3 +39,11 @@ def test_words_with_marks_and_line_breaks(name):
     found = [ids for i in range(0, len(texts), 100) for ids in encoder.encode_all(texts[i : i + 100])]
     wanted = encoder._tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [w.ids for w in wanted]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_kept_once_whatever_marks_and_lines_follow(name):
+    encoder = PieceEncoder(tokenizer_file(name))
+    text = "so river river, river. (river) river!? river\nbank river;\nbank. river..."
+    assert np.frombuffer(encoder.encode_all([text])[0], "<u4").tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder._after_space) == ["(river)", "river"]
