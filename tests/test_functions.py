@@ -78,3 +78,12 @@ def test_numbers_are_read_alike_however_they_are_written(spark):
     assert [None if d is None else str(d) for d in doubles] == [
         "12.0", "12.0", "12.0", "12.0", "12.0", "-0.0", "0.0", "-7.0", None, None, "2147483648.0", "10.0", None, None, None
     ]
+
+
+def test_text_without_a_number_is_never_cast(spark, monkeypatch):
+    df = spark.createDataFrame([(t,) for t in ["NA", "", "12.00", "7", "-3", None]], "t string")
+    # A plain cast stops the query at text that it can't read; try_cast hides the same costly error.
+    column = type(F.col("t"))
+    monkeypatch.setattr(column, "try_cast", column.cast)
+    found = [tuple(r) for r in df.select(int_from_text("t", "bigint"), number_or_null("t")).collect()]
+    assert found == [(None, None), (None, None), (12, 12.0), (7, 7.0), (-3, -3.0), (None, None)]
