Latest records: only keys with several rows are merged (flights_latest_records)

Symptom: On 6.7 million flights, with 2.2 GB of memory for 6 tasks, flights_latest_records spilled 2642 MB from memory (829 MB on disk).
Evidence: max_by over whole records needs sorted input, so every input task sorted its share of 31-column records, though the only row of a key is already its latest.
Fix: Rows are counted by key alone first; keys with one row pass as they are, and only the others are sorted and merged.
Effect: at 1 GB of input CPU 1045 -> 999 s, shuffle 3.27 -> 3.13 GB, spill 1.21 -> 0.00 GB, read 1.29 -> 1.32 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 906 -> 252 MB; at 6 GB of input CPU 4571 -> 4531 s, shuffle 19.51 -> 18.69 GB, spill 11.90 -> 1.01 GB, read 7.75 -> 8.35 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 1174 -> 1107 MB; with hot keys, at 1 GB of input CPU 1186 -> 911 s, shuffle 3.24 -> 3.10 GB, spill 1.19 -> 0.00 GB, read 1.29 -> 1.32 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 906 -> 252 MB.

@@ -17,12 +17,18 @@ from corvid.sources.versions import latest_version, write_version
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``, all columns unchanged.
 
+    Rows are counted by key alone first. The only row of a key is its latest and passes
+    as it is, so whole rows are sorted and merged only for keys that have several.
     ``max_by`` combines partially inside each task, so a key that holds a large
     share of the rows still reaches the shuffle as one row per task.
     """
     cols = df.columns
-    merged = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_r"))
-    return merged.select("_r.*")
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), F.count(order_col).alias("_ordered"))
+    # max_by passes over rows without an order value, so a key's only row is merged too if it has none.
+    several = counts.where("_rows > 1 or _ordered = 0")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    merged = df.join(several, same_key, "left_semi").groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_r"))
+    return df.join(several, same_key, "left_anti").union(merged.select("_r.*"))
 
 
 def merge_latest(current: DataFrame | None, delivered: DataFrame, key: str, order_col: str) -> DataFrame:

@@ -254,3 +254,13 @@ def test_union_by_name_and_duplicate_lookup_keys(spark):
     codes = spark.createDataFrame([("AB", "+9"), ("AB", "+1")], "country string, prefix string")
     out = sorted((r.id, r.prefix) for r in lookup_join(people, codes, "country", "prefix").collect())
     assert out == [(1, "+1"), (2, "+1")]
+
+
+def test_latest_per_key_merges_only_keys_with_several_rows(spark):
+    rows = [(1, "a", "x"), (1, "b", "y"), (1, "b", "y"), (2, "a", "z"), (3, None, "u"), (4, None, "v"), (4, "a", "w"), (None, "a", "m"), (None, "b", "n")]
+    latest = merge.latest_per_key(spark.createDataFrame(rows, "k int, f string, v string"), "k", "f")
+    # A key without any order value has no latest row: all its columns are null.
+    want = [(1, "b", "y"), (2, "a", "z"), (None, None, None), (4, "a", "w"), (None, "b", "n")]
+    assert Counter(map(tuple, latest.collect())) == Counter(want)
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.index("Join LeftSemi")
